@@ -27,17 +27,18 @@ def extended_size_lines(lines: DataFrame) -> DataFrame:
     """Extra-large and free-size lines with a state, keyed by month text,
     trimmed state, style and SKU (NULL style or SKU read as empty)."""
     kept = lines.where(~is_blank(F.col("ship_state")) & _is_extended_size(F.col("size")))
-    return kept.select(
+    keyed = kept.select(
         F.col("line_index").cast("bigint").alias("line_index"),
         text_month(F.col("order_date")).alias("month"),
         trim_ctl(F.col("ship_state")).alias("state"),
         F.coalesce(trim_ctl(F.col("style")), F.lit("")).alias("style"),
         F.coalesce(trim_ctl(F.col("sku")), F.lit("")).alias("sku"),
     )
+    return keyed.where(F.col("month").isNotNull())
 
 
 def style_variety_of(lines: DataFrame) -> DataFrame:
-    keyed = extended_size_lines(lines).where(F.col("month").isNotNull())
+    keyed = extended_size_lines(lines)
     distinct_keys = keyed.select("month", "state", "style", "sku").distinct()
     return distinct_keys.groupBy("month", "state", "style").agg(
         F.count(F.lit(1)).alias("skus")
@@ -54,7 +55,7 @@ def median_style_variety_of(lines: DataFrame) -> DataFrame:
 def approx_style_variety_of(lines: DataFrame, rsd: float = 0.05) -> DataFrame:
     """HyperLogLog++ estimate of distinct SKUs per (month, state, style): one
     aggregation with fixed-size sketches instead of an exact dedupe."""
-    keyed = extended_size_lines(lines).where(F.col("month").isNotNull())
+    keyed = extended_size_lines(lines)
     return keyed.groupBy("month", "state", "style").agg(
         F.approx_count_distinct("sku", rsd).alias("skus_estimate")
     )
