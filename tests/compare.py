@@ -21,13 +21,27 @@ def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
     if v is pd.NaT:
         return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) or type(v).__module__ == "numpy":
+        try:
+            f = float(v)
+        except (TypeError, ValueError):
+            return v
+        if math.isnan(f):
+            return None
+        return round(f, 6)
     if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
         return str(v.date()) if v == v.normalize() else str(v)
     if hasattr(v, "isoformat"):
         return str(v)

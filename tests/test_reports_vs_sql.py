@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesframe.plans import best_size, cancellation, promo_spread, reference_sql, variety
+from salesframe.plans import best_size, cancellation, catalog, promo_spread, reference_sql, variety
 from tests.compare import assert_same_rows, duckdb_result
 
 REPORTS = {
@@ -28,6 +28,13 @@ REPORTS = {
     "kth_promotion_rows": promo_spread.kth_promotion_rows,
     "promotion_rank": promo_spread.promotion_rank,
     "amount_stddev_by_sku_month": promo_spread.amount_stddev_by_sku_month,
+    "order_lines_canonical": catalog.order_lines_canonical,
+    "promotion_counts": catalog.promotion_counts,
+    "size_ordinals": catalog.size_ordinals,
+    "state_spellings": catalog.state_spellings,
+    "width_lookup": catalog.width_lookup,
+    "order_date_parse": catalog.order_date_parse,
+    "order_date_rejects": catalog.order_date_rejects,
 }
 
 
