@@ -2,7 +2,15 @@
 
 import pytest
 
-from salesframe.plans import best_size, cancellation, catalog, promo_spread, reference_sql, variety
+from salesframe.plans import (
+    best_size,
+    cancellation,
+    catalog,
+    promo_spread,
+    reference_sql,
+    status_feed,
+    variety,
+)
 from tests.compare import assert_same_rows, duckdb_result
 
 REPORTS = {
@@ -35,6 +43,9 @@ REPORTS = {
     "width_lookup": catalog.width_lookup,
     "order_date_parse": catalog.order_date_parse,
     "order_date_rejects": catalog.order_date_rejects,
+    "current_order_lines": status_feed.current_order_lines,
+    "status_update_orphans": status_feed.status_update_orphans,
+    "city_cancellation_rate_current": status_feed.city_cancellation_rate_current,
 }
 
 
