@@ -40,3 +40,31 @@ def read_lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("seq"),
         "line",
     )
+
+
+def read_lines_with_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as (file_name, line_no, line),
+    line_no from 1 within each file.
+
+    Same scheme as :func:`read_lines_in_file_order`, with the running sum of
+    split sizes restarted for every file."""
+    scan = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    splits = scan.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    before = (Window.partitionBy("file_name").orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select(
+        "file_name", "_block", "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    return scan.join(offsets, ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
+        "line",
+    )
