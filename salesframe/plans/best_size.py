@@ -55,7 +55,7 @@ def bought_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _daily_cents(bought: DataFrame) -> DataFrame:
+def daily_cents(bought: DataFrame) -> DataFrame:
     """Per (state, day, size): quantity, line count and exact cent moments.
     The day may be NULL (unreadable date) so the state totals stay whole."""
     cents = amount_cents(F.col("amount"))
@@ -88,14 +88,19 @@ def bought_by_state_of(lines: DataFrame) -> DataFrame:
 
 
 def daily_size_moments_of(lines: DataFrame) -> DataFrame:
-    daily = _daily_cents(bought_lines(lines))
+    daily = daily_cents(bought_lines(lines))
     return daily.where(F.col("order_date").isNotNull()).select(
         "state", "order_date", "size", "qty_sum", "amount_sum", "amount_sq_sum", "lines"
     )
 
 
 def _trailing_cents(lines: DataFrame, threshold: int, short: int, long: int) -> DataFrame:
-    daily = _daily_cents(bought_lines(lines))
+    return trailing_from_daily(daily_cents(bought_lines(lines)), threshold, short, long)
+
+
+def trailing_from_daily(daily: DataFrame, threshold: int, short: int, long: int) -> DataFrame:
+    """Trailing-window sums per (state, window_date, size) from per-day sums
+    (the rows with a NULL day count toward the state's width only)."""
     per_state = Window.partitionBy("state")
     widened = daily.withColumn("state_lines", F.sum("lines").over(per_state)).withColumn(
         "width", _width("state_lines", threshold, short, long)
@@ -134,13 +139,19 @@ def _best_size_order(df: DataFrame):
 
 def best_size_by_window_of(lines: DataFrame, threshold: int = THRESHOLD,
                            short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
-    t = _trailing_cents(lines, threshold, short, long)
+    return best_size_from_daily(daily_cents(bought_lines(lines)), threshold, short, long)
+
+
+def best_size_from_daily(daily: DataFrame, threshold: int = THRESHOLD,
+                         short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
+    """The best-size report from per-day sums with exact cent moments."""
+    t = trailing_from_daily(daily, threshold, short, long)
     best = pick_min_by(t, ["state", "window_date"], _best_size_order(t), ["size"])
     return best.select("state", "window_date", F.col("size").alias("best_size"))
 
 
 def best_size_by_state_of(lines: DataFrame) -> DataFrame:
-    daily = _daily_cents(bought_lines(lines))
+    daily = daily_cents(bought_lines(lines))
     per_size = daily.groupBy("state", "size").agg(
         F.sum("qty_sum").alias("qty_sum"),
         F.sum("lines").alias("lines"),

@@ -131,3 +131,47 @@ def city_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def cancelled_pct_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancelled percentage of all lines per raw state."""
     return cancelled_pct_by_state_of(order_lines(spark, base_dir))
+
+
+def city_role_counts(lines: DataFrame, min_promos: int = MIN_PROMOS, needle: str = NEEDLE) -> DataFrame:
+    """Line counts per (role, ship_state, ship_city, amount, cancelled).
+
+    Role ``base`` counts the merchant-shipped lines behind a state's
+    baseline (city and status dropped), role ``cand`` the promoted Standard
+    candidates.  The counts are additive, so they can be kept up to date as
+    lines arrive, and :func:`city_rates_from_role_counts` re-judges every
+    candidate against the baseline of the moment."""
+    amount = real_amount(F.col("amount"))
+    is_base = (F.col("fulfilment") == "Merchant") & (F.col("courier_status") == "Shipped") & amount.isNotNull()
+    is_cand = (
+        (F.col("ship_service_level") == "Standard") & F.col("promotion_ids").isNotNull()
+        & (promo_count_excluding(F.col("promotion_ids"), needle) >= min_promos)
+        & F.col("ship_state").isNotNull() & amount.isNotNull()
+    )
+    cancelled = F.coalesce(F.col("status") == "Cancelled", F.lit(False))
+    base = F.struct(F.lit("base").alias("role"), F.lit(None).cast("string").alias("ship_city"),
+                    F.lit(False).alias("cancelled"))
+    cand = F.struct(F.lit("cand").alias("role"), F.col("ship_city").alias("ship_city"),
+                    cancelled.alias("cancelled"))
+    roles = F.filter(F.array(F.when(is_base, base), F.when(is_cand, cand)), lambda r: r.isNotNull())
+    exploded = lines.select("ship_state", amount.alias("amount"), F.explode(roles).alias("r"))
+    return exploded.groupBy(
+        F.col("r.role").alias("role"), "ship_state", F.col("r.ship_city").alias("ship_city"),
+        "amount", F.col("r.cancelled").alias("cancelled"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def city_rates_from_role_counts(counts: DataFrame) -> DataFrame:
+    """City cancellation rates from :func:`city_role_counts`."""
+    base = counts.where((F.col("role") == "base") & F.col("ship_state").isNotNull()).groupBy("ship_state").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("amount").cast(_MONEY) * F.col("n").cast("decimal(20,0)")).alias("amount_dec_sum"),
+    )
+    cand = counts.where(F.col("role") == "cand")
+    joined = cand.join(base, "ship_state")
+    below = (F.col("amount").cast(_MONEY) * F.col("lines").cast("decimal(20,0)")) < F.col("amount_dec_sum")
+    kept = joined.where(below)
+    cancelled = F.when(F.col("cancelled"), F.col("n")).otherwise(F.lit(0))
+    return kept.groupBy("ship_city").agg(
+        (F.lit(100.0) * F.sum(cancelled) / F.sum("n")).alias("cancelled_pct")
+    )

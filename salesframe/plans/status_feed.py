@@ -45,7 +45,13 @@ def latest_events(updates: DataFrame) -> DataFrame:
 def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """All columns of ``lines`` with status and courier_status replaced by the
     latest matching event, plus ``applied_update_id`` (NULL when none)."""
-    joined = lines.join(latest_events(updates), KEY, "left")
+    return apply_latest(lines, latest_events(updates))
+
+
+def apply_latest(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """``lines`` with the values of ``latest`` (one winning event per key, as
+    from :func:`latest_events`) applied."""
+    joined = lines.join(latest, KEY, "left")
     hit = F.col("applied_update_id").isNotNull()
     cols = []
     for c in lines.columns:
