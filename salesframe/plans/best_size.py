@@ -35,6 +35,7 @@ from salesframe.functions.stats import (
 )
 from salesframe.operators.best import pick_min_by
 from salesframe.operators.trailing import spread_to_trailing_dates
+from salesframe.plans import reference_sql
 from salesframe.sources.tables import order_lines
 
 THRESHOLD = 10000
@@ -150,6 +151,34 @@ def best_size_from_daily(daily: DataFrame, threshold: int = THRESHOLD,
     return best.select("state", "window_date", F.col("size").alias("best_size"))
 
 
+def best_size_changes_of(report: DataFrame) -> DataFrame:
+    """Rows of a best-size report where a state's best size differs from its
+    previous reported window date (the first date of each state included),
+    with the size it replaced.  The window runs per state over at most one
+    row per day, so no task holds more than a state's calendar."""
+    previous = F.lag("best_size").over(Window.partitionBy("state").orderBy("window_date"))
+    return report.withColumn("previous_size", previous).where(
+        F.col("previous_size").isNull() | (F.col("previous_size") != F.col("best_size"))
+    )
+
+
+# DuckDB statement for best_size_changes: the best-size report, compared
+# with each state's previous reported window date.
+BEST_SIZE_CHANGES_SQL = f"""
+WITH report AS (
+{reference_sql("best_size_by_window")}
+),
+lagged AS (
+  SELECT state, window_date, best_size,
+         lag(best_size) OVER (PARTITION BY state ORDER BY window_date) AS previous_size
+  FROM report
+)
+SELECT state, window_date, best_size, previous_size
+FROM lagged
+WHERE previous_size IS NULL OR previous_size <> best_size
+"""
+
+
 def best_size_by_state_of(lines: DataFrame) -> DataFrame:
     daily = daily_cents(bought_lines(lines))
     per_size = daily.groupBy("state", "size").agg(
@@ -209,3 +238,8 @@ def best_size_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def median_qty_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median bought quantity per normalised state."""
     return median_qty_by_state_of(order_lines(spark, base_dir))
+
+
+def best_size_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a state's trailing-window best size changes."""
+    return best_size_changes_of(best_size_by_window_of(order_lines(spark, base_dir)))

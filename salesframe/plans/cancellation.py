@@ -95,6 +95,18 @@ def city_cancellation_rate_of(lines: DataFrame, min_promos: int = MIN_PROMOS,
     return city_rates(below_baseline_lines(lines, min_promos, needle))
 
 
+def city_cancellation_counts_of(lines: DataFrame, min_promos: int = MIN_PROMOS,
+                                needle: str = NEEDLE) -> DataFrame:
+    """City cancellation rates with the kept and cancelled line counts
+    behind each percentage."""
+    cancelled = F.when(F.col("status") == "Cancelled", F.lit(1)).otherwise(F.lit(0))
+    return below_baseline_lines(lines, min_promos, needle).groupBy("ship_city").agg(
+        F.count(F.lit(1)).alias("kept_lines"),
+        F.sum(cancelled).cast("bigint").alias("cancelled_lines"),
+        (F.lit(100.0) * F.sum(cancelled) / F.count(F.lit(1))).alias("cancelled_pct"),
+    )
+
+
 def cancelled_pct_by_state_of(lines: DataFrame) -> DataFrame:
     cancelled = F.when(F.col("status") == "Cancelled", F.lit(1)).otherwise(F.lit(0))
     return lines.groupBy("ship_state").agg(
@@ -128,6 +140,11 @@ def city_cancellation_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return city_cancellation_rate_of(order_lines(spark, base_dir))
 
 
+def city_cancellation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept lines, cancelled lines and cancelled percentage per city."""
+    return city_cancellation_counts_of(order_lines(spark, base_dir))
+
+
 def cancelled_pct_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancelled percentage of all lines per raw state."""
     return cancelled_pct_by_state_of(order_lines(spark, base_dir))

@@ -31,6 +31,7 @@ REPORTS = {
     "below_baseline_rows": cancellation.below_baseline_rows,
     "city_cancellation_rate": cancellation.city_cancellation_rate,
     "cancelled_pct_by_state": cancellation.cancelled_pct_by_state,
+    "city_cancellation_counts": cancellation.city_cancellation_counts,
     "kth_promo_amount_stddev": promo_spread.kth_promo_amount_stddev,
     "kth_promotion_target": promo_spread.kth_promotion_target,
     "kth_promotion_rows": promo_spread.kth_promotion_rows,
@@ -59,3 +60,10 @@ def test_report_matches_sql(spark, sf_mid, name):
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     expected = duckdb_result(odd_dir, reference_sql(name))
     assert_same_rows(REPORTS[name](spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_best_size_changes_matches_sql(spark, request, where):
+    base = request.getfixturevalue(where)
+    expected = duckdb_result(base, best_size.BEST_SIZE_CHANGES_SQL)
+    assert_same_rows(best_size.best_size_changes(spark, base), expected)
