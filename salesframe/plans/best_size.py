@@ -179,6 +179,33 @@ WHERE previous_size IS NULL OR previous_size <> best_size
 """
 
 
+def size_share_by_state_month_of(lines: DataFrame) -> DataFrame:
+    """Per normalised state, month of year and size, the bought quantity and
+    its share of the state-month's bought quantity (lines with an unreadable
+    day left out).  The share's denominator is a window over the per-size
+    rows of one state-month, a handful of rows, after the aggregation."""
+    per_size = bought_lines(lines).where(F.col("order_date").isNotNull()).groupBy(
+        "state", F.month("order_date").alias("month"), "size"
+    ).agg(F.sum(F.col("qty").cast("bigint")).alias("qty_sum"))
+    total = F.sum("qty_sum").over(Window.partitionBy("state", "month"))
+    return per_size.withColumn("qty_share", F.col("qty_sum") / total)
+
+
+# DuckDB statement for size_share_by_state_month, over the bought lines.
+SIZE_SHARE_SQL = f"""
+WITH b AS (
+{reference_sql("bought_rows")}
+),
+g AS (
+  SELECT state, month(order_date) AS month, size, sum(qty) AS qty_sum
+  FROM b WHERE order_date IS NOT NULL
+  GROUP BY state, month(order_date), size
+)
+SELECT state, month, size, qty_sum, qty_sum / sum(qty_sum) OVER (PARTITION BY state, month) AS qty_share
+FROM g
+"""
+
+
 def best_size_by_state_of(lines: DataFrame) -> DataFrame:
     daily = daily_cents(bought_lines(lines))
     per_size = daily.groupBy("state", "size").agg(
@@ -243,3 +270,8 @@ def median_qty_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_size_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a state's trailing-window best size changes."""
     return best_size_changes_of(best_size_by_window_of(order_lines(spark, base_dir)))
+
+
+def size_share_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bought quantity and its share per state, month and size."""
+    return size_share_by_state_month_of(order_lines(spark, base_dir))

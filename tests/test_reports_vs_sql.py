@@ -67,3 +67,10 @@ def test_best_size_changes_matches_sql(spark, request, where):
     base = request.getfixturevalue(where)
     expected = duckdb_result(base, best_size.BEST_SIZE_CHANGES_SQL)
     assert_same_rows(best_size.best_size_changes(spark, base), expected)
+
+
+@pytest.mark.parametrize("where", ["sf_mid", "odd_dir"])
+def test_size_share_matches_sql(spark, request, where):
+    base = request.getfixturevalue(where)
+    expected = duckdb_result(base, best_size.SIZE_SHARE_SQL)
+    assert_same_rows(best_size.size_share_by_state_month(spark, base), expected)
