@@ -36,7 +36,7 @@ from salesframe.session import run_dir, shared_dir
 from salesframe.sources import csv_text
 from salesframe.sources.tables import REPORT_TEXT_LINES, read_table
 
-LOGGED_PREFIX = 80
+LOGGED_PREFIX = 50
 
 
 def _kept(report: DataFrame) -> DataFrame:
