@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ORDER_LINES = "order_lines"
@@ -27,3 +28,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, ORDER_LINES)
+
+
+_ABSENT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written
+    there yet (no folder, or a folder without data files)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in _ABSENT:
+            return None
+        raise
