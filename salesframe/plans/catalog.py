@@ -58,6 +58,29 @@ def promotion_counts_of(lines: DataFrame, needle: str = NEEDLE) -> DataFrame:
     )
 
 
+def promotion_funding_mix_of(lines: DataFrame, needle: str = NEEDLE) -> DataFrame:
+    """Per month of year and per number of platform-funded and seller-funded
+    promotion tokens: lines, lines with a real amount, and their amount
+    total (summed as exact decimals).  A token naming ``needle`` in any
+    letter case is platform-funded; a line without a list has 0 and 0; lines
+    whose order day cannot be read form the NULL month, so the totals stay
+    whole.  One hash aggregation over a handful of small integer keys."""
+    seller = F.coalesce(promo_count_excluding(F.col("promotion_ids"), needle), F.lit(0))
+    platform = promo_count(F.col("promotion_ids")) - seller
+    amount = real_amount(F.col("amount"))
+    keyed = lines.select(
+        F.month(parse_mdy(F.col("order_date"))).alias("month"),
+        platform.cast("int").alias("platform_tokens"),
+        seller.cast("int").alias("seller_tokens"),
+        amount.alias("amount"),
+    )
+    return keyed.groupBy("month", "platform_tokens", "seller_tokens").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("amount").alias("amounts"),
+        F.sum(F.col("amount").cast("decimal(38,2)")).cast("double").alias("amount_sum"),
+    )
+
+
 def size_ordinals_of(lines: DataFrame, chart: DataFrame) -> DataFrame:
     """Line count per trimmed size with its size-chart rank.  Lines are
     counted before the (tiny) chart is joined, so the join sees one row per
@@ -146,6 +169,11 @@ def promotion_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return promotion_counts_of(order_lines(spark, base_dir))
 
 
+def promotion_funding_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and amounts per month by platform- and seller-funded promotion counts."""
+    return promotion_funding_mix_of(order_lines(spark, base_dir))
+
+
 def size_ordinals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size-chart rank and line count per trimmed size."""
     return size_ordinals_of(order_lines(spark, base_dir), read_table(spark, base_dir, SIZE_CHART))

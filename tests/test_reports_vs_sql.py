@@ -39,6 +39,7 @@ REPORTS = {
     "amount_stddev_by_sku_month": promo_spread.amount_stddev_by_sku_month,
     "order_lines_canonical": catalog.order_lines_canonical,
     "promotion_counts": catalog.promotion_counts,
+    "promotion_funding_mix": catalog.promotion_funding_mix,
     "size_ordinals": catalog.size_ordinals,
     "state_spellings": catalog.state_spellings,
     "width_lookup": catalog.width_lookup,
