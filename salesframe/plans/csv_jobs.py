@@ -5,8 +5,12 @@ Each ``*_job`` function takes the export lines as a DataFrame of
 (file_name, line_no, line) together with the output and quarantine paths,
 so the same code runs over CSV files on disk (see
 :func:`salesframe.sources.export_files.export_lines`) or over a stored table
-of lines.  A job returns its report as computed, from a checkpoint in the
-shared folder, so publishing it and handing it back cost one computation.
+of lines.  Each job parses the text once: the typed rows of the good lines
+and the raw rows of the malformed ones are written together to a staging
+table in the shared folder, and the report (reading only the columns it
+needs) and the quarantine both come from that table.  A job returns its
+report as computed, from a checkpoint in the shared folder, so publishing it
+and handing it back cost one computation.
 
 * best size over trailing windows: fields by position, malformed lines
   quarantined with file, line number and reason, headerless
@@ -29,11 +33,11 @@ from pyspark.sql import functions as F
 
 from salesframe.plans.best_size import best_size_by_window_of
 from salesframe.plans.cancellation import city_cancellation_rate_of
+from salesframe.plans.ingest import TABLE_COLUMNS, parsed_rows
 from salesframe.plans.promo_spread import kth_promo_amount_stddev_of
 from salesframe.plans.sinks import SPREAD_K, best_size_csv_to, spread_parquet_to, variety_csv_to
 from salesframe.plans.variety import median_style_variety_of
 from salesframe.session import run_dir, shared_dir
-from salesframe.sources import csv_text
 from salesframe.sources.tables import REPORT_TEXT_LINES, read_table
 
 LOGGED_PREFIX = 50
@@ -45,15 +49,27 @@ def _kept(report: DataFrame) -> DataFrame:
     return report.checkpoint(eager=True)
 
 
-def quarantine_to(text_lines: DataFrame, path: str) -> None:
+def staged(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once into a staging table; returns (typed rows of the
+    good lines, malformed lines with file, line number and reason)."""
+    spark = text_lines.sparkSession
+    path = run_dir(spark, "staging/export_lines")
+    rows = parsed_rows(text_lines)
+    rows.write.partitionBy("kind").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    good = table.where(F.col("kind") == "good").select(*TABLE_COLUMNS)
+    bad = table.where(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason")
+    return good, bad
+
+
+def quarantine_to(bad: DataFrame, path: str) -> None:
     """Write the malformed lines with file, line number and reason."""
-    csv_text.rejected_lines(text_lines).write.mode("errorifexists").parquet(path)
+    bad.write.mode("errorifexists").parquet(path)
 
 
-def log_skipped_to(text_lines: DataFrame, path: str) -> None:
+def log_skipped_to(bad: DataFrame, path: str) -> None:
     """Write one log line per malformed line: file, line number, reason and
     the start of the line."""
-    bad = csv_text.rejected_lines(text_lines)
     bad.select(F.concat_ws(
         "\t", "file_name", F.col("line_no").cast("string"), "reason",
         F.substring("line", 1, LOGGED_PREFIX),
@@ -61,22 +77,25 @@ def log_skipped_to(text_lines: DataFrame, path: str) -> None:
 
 
 def best_size_by_window_job(text_lines: DataFrame, output: str, quarantine: str) -> DataFrame:
-    report = _kept(best_size_by_window_of(csv_text.positional_scan(text_lines, with_index=True)))
-    quarantine_to(text_lines, quarantine)
+    good, bad = staged(text_lines)
+    report = _kept(best_size_by_window_of(good))
+    quarantine_to(bad, quarantine)
     best_size_csv_to(report, output)
     return report
 
 
 def median_style_variety_job(text_lines: DataFrame, output: str, log: str) -> DataFrame:
-    report = _kept(median_style_variety_of(csv_text.positional_scan(text_lines, with_index=True)))
-    log_skipped_to(text_lines, log)
+    good, bad = staged(text_lines)
+    report = _kept(median_style_variety_of(good))
+    log_skipped_to(bad, log)
     variety_csv_to(report, output, mode="overwrite")
     return report
 
 
 def city_cancellation_rate_job(text_lines: DataFrame, output: str, quarantine: str) -> DataFrame:
-    report = _kept(city_cancellation_rate_of(csv_text.named_scan(text_lines)))
-    quarantine_to(text_lines, quarantine)
+    good, bad = staged(text_lines)
+    report = _kept(city_cancellation_rate_of(good))
+    quarantine_to(bad, quarantine)
     (report.orderBy(F.col("cancelled_pct").desc(), F.col("ship_city").asc_nulls_first())
      .select(F.col("ship_city").alias("ship-city"), F.col("cancelled_pct").alias("CancelledPercentage"))
      .write.mode("overwrite").parquet(output))
@@ -85,8 +104,9 @@ def city_cancellation_rate_job(text_lines: DataFrame, output: str, quarantine: s
 
 def kth_promo_amount_stddev_job(text_lines: DataFrame, output: str, quarantine: str,
                                 k: int = SPREAD_K) -> DataFrame:
-    report = _kept(kth_promo_amount_stddev_of(csv_text.named_scan(text_lines), k=k))
-    quarantine_to(text_lines, quarantine)
+    good, bad = staged(text_lines)
+    report = _kept(kth_promo_amount_stddev_of(good, k=k))
+    quarantine_to(bad, quarantine)
     spread_parquet_to(report, output, mode="overwrite")
     return report
 
