@@ -117,6 +117,37 @@ def current_order_lines(spark: SparkSession, base_dir: str, work_dir: str | None
     )
 
 
+def status_change_latency_of(lines: DataFrame, updates: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per status set by the feed, how long after a line's first export its
+    change events take effect: events (copies counted once) that name an
+    existing line, and the approximate median and 90th percentile of
+    ``updated_at - exported_at`` in seconds.
+
+    Copies are dropped and each line key is reduced to its first export
+    before the join, so both join sides have one row per key; the
+    percentiles are fixed-size sketches, so a status holding most events
+    never gathers its values in one task."""
+    events = updates.where(F.col("sku").isNotNull()).dropDuplicates(["update_id"])
+    first_export = lines.where(F.col("sku").isNotNull()).groupBy(*KEY).agg(
+        F.min("exported_at").alias("exported_at"))
+    joined = events.join(first_export, KEY)
+    latency = F.col("updated_at").cast("long") - F.col("exported_at").cast("long")
+    quantiles = F.percentile_approx(latency, [0.5, 0.9], accuracy)
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).alias("events"),
+        quantiles.alias("_q"),
+    ).select(
+        "status", "events",
+        F.col("_q")[0].alias("p50_seconds"),
+        F.col("_q")[1].alias("p90_seconds"),
+    )
+
+
+def status_change_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate delay between a line's export and its status changes, per status."""
+    return status_change_latency_of(order_lines(spark, base_dir), read_table(spark, base_dir, STATUS_UPDATES))
+
+
 def status_update_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed events that name no order line."""
     return orphan_events(order_lines(spark, base_dir), read_table(spark, base_dir, STATUS_UPDATES))
