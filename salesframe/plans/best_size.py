@@ -207,12 +207,15 @@ FROM g
 
 
 def best_size_by_state_of(lines: DataFrame) -> DataFrame:
-    daily = daily_cents(bought_lines(lines))
-    per_size = daily.groupBy("state", "size").agg(
-        F.sum("qty_sum").alias("qty_sum"),
-        F.sum("lines").alias("lines"),
-        F.sum("c1").alias("c1"),
-        F.sum("c2").alias("c2"),
+    """Per state over the whole input (every bought line, whatever its day),
+    the size with the most quantity, with the window report's tie-breaks:
+    one aggregation per (state, size), then the pick per state."""
+    cents = amount_cents(F.col("amount"))
+    per_size = bought_lines(lines).groupBy("state", "size").agg(
+        F.sum(F.col("qty").cast("bigint")).alias("qty_sum"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(cents).alias("c1"),
+        F.sum(cents_sq(cents)).alias("c2"),
     )
     best = pick_min_by(per_size, ["state"], _best_size_order(per_size), ["size", "qty_sum"])
     return best.select("state", F.col("size").alias("best_size"), "qty_sum")
