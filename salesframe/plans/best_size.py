@@ -27,6 +27,7 @@ from salesframe.functions.clean import (
     norm_state,
     parse_mdy,
     size_rank,
+    trim_ctl,
 )
 from salesframe.functions.stats import (
     cents_sq,
@@ -206,6 +207,20 @@ FROM g
 """
 
 
+def style_size_curve_of(lines: DataFrame) -> DataFrame:
+    """Per style (trimmed, NULL as empty) and size, the bought quantity over
+    the whole input and its share of the style's bought quantity: the size
+    curve of each style.  The share's denominator is a window over one
+    style's few size rows, after the aggregation."""
+    bought = is_bought(F.col("status"), F.col("qty"), F.col("amount"), F.col("ship_state"))
+    per_size = lines.where(bought).groupBy(
+        F.coalesce(trim_ctl(F.col("style")), F.lit("")).alias("style"),
+        norm_size(F.col("size")).alias("size"),
+    ).agg(F.sum(F.col("qty").cast("bigint")).alias("qty_sum"))
+    total = F.sum("qty_sum").over(Window.partitionBy("style"))
+    return per_size.withColumn("qty_share", F.col("qty_sum") / total)
+
+
 def best_size_by_state_of(lines: DataFrame) -> DataFrame:
     """Per state over the whole input (every bought line, whatever its day),
     the size with the most quantity, with the window report's tie-breaks:
@@ -278,3 +293,8 @@ def best_size_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 def size_share_by_state_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bought quantity and its share per state, month and size."""
     return size_share_by_state_month_of(order_lines(spark, base_dir))
+
+
+def style_size_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bought quantity and its share per style and size."""
+    return style_size_curve_of(order_lines(spark, base_dir))

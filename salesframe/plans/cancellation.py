@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.functions.clean import promo_count_excluding, real_amount
+from salesframe.functions.clean import promo_count_excluding, promo_tokens, real_amount
 from salesframe.sources.tables import order_lines
 
 MIN_PROMOS = 3
@@ -107,6 +107,26 @@ def city_cancellation_counts_of(lines: DataFrame, min_promos: int = MIN_PROMOS,
     )
 
 
+def cancellation_rate_by_promotion_of(lines: DataFrame) -> DataFrame:
+    """Per promotion token (lists split on commas, empty tokens skipped, a
+    token repeated in one list counted once for that line): the lines
+    carrying it, how many of them are Cancelled, and the percentage.
+
+    Each line fans out to its own distinct tokens (a list holds a few), and
+    the counts combine on the map side, so a token carried by most lines
+    never gathers its lines in one task."""
+    tokens = F.array_distinct(promo_tokens(F.col("promotion_ids")))
+    exploded = lines.where(F.col("promotion_ids").isNotNull()).select(
+        F.explode(tokens).alias("promotion"),
+        F.when(F.col("status") == "Cancelled", F.lit(1)).otherwise(F.lit(0)).alias("cancelled"),
+    ).where(F.col("promotion") != "")
+    return exploded.groupBy("promotion").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("cancelled").cast("bigint").alias("cancelled_lines"),
+        (F.lit(100.0) * F.sum("cancelled") / F.count(F.lit(1))).alias("cancelled_pct"),
+    )
+
+
 def cancelled_pct_by_state_of(lines: DataFrame) -> DataFrame:
     cancelled = F.when(F.col("status") == "Cancelled", F.lit(1)).otherwise(F.lit(0))
     return lines.groupBy("ship_state").agg(
@@ -145,6 +165,11 @@ def city_cancellation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return city_cancellation_counts_of(order_lines(spark, base_dir))
 
 
+def cancellation_rate_by_promotion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and cancelled percentage per promotion token."""
+    return cancellation_rate_by_promotion_of(order_lines(spark, base_dir))
+
+
 def cancelled_pct_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancelled percentage of all lines per raw state."""
     return cancelled_pct_by_state_of(order_lines(spark, base_dir))

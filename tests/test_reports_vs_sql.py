@@ -32,6 +32,8 @@ REPORTS = {
     "city_cancellation_rate": cancellation.city_cancellation_rate,
     "cancelled_pct_by_state": cancellation.cancelled_pct_by_state,
     "city_cancellation_counts": cancellation.city_cancellation_counts,
+    "cancellation_rate_by_promotion": cancellation.cancellation_rate_by_promotion,
+    "style_size_curve": best_size.style_size_curve,
     "kth_promo_amount_stddev": promo_spread.kth_promo_amount_stddev,
     "kth_promotion_target": promo_spread.kth_promotion_target,
     "kth_promotion_rows": promo_spread.kth_promotion_rows,
