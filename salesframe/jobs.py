@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.plans import csv_jobs, ingest
-from salesframe.session import run_dir
+from salesframe.session import input_bytes, run_dir, size_shuffles
 from salesframe.sources.export_files import export_lines
 from salesframe.sources.tables import REPORT_TEXT_LINES, read_table
 
@@ -89,6 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--stored-lines", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"salesframe-{args.report}").getOrCreate()
+    size_shuffles(spark, input_bytes(spark, args.input))
     lines = input_lines(spark, args.input, args.stored_lines)
     run(spark, args.report, lines, args.output, args.quarantine or args.output.rstrip("/") + "_quarantine")
     return 0

@@ -1,9 +1,14 @@
-"""Where a job keeps the tables it writes for itself.
+"""Where a job keeps the tables it writes for itself, and how wide its
+shuffles are.
 
 Jobs that quarantine rows or cut lineage write into the shared folder the
 cluster names in ``spark.checkpoint.dir``.  On a local master without that
 setting a fresh folder is made for the session; on a cluster the setting is
 required, because a machine-local folder would not survive a lost executor.
+
+Submitted jobs size their shuffles from the input: about one shuffle
+partition per 256 MiB read keeps each task's share within executor memory
+at any scale, unless the submitter chose a value.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -33,3 +39,28 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the shared folder for one run of ``purpose``."""
     return os.path.join(shared_dir(spark), purpose, uuid.uuid4().hex)
+
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TARGET_PARTITION_BYTES = 256 << 20
+MIN_SHUFFLE_PARTITIONS = 200
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path``, from the file listing only
+    (the binary-file source reads no content when only ``length`` is kept)."""
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    total = sizes.select(F.sum("length")).first()[0]
+    return int(total or 0)
+
+
+def size_shuffles(spark: SparkSession, total_bytes: int) -> int | None:
+    """Set ``spark.sql.shuffle.partitions`` to about one partition per
+    256 MiB of input (at least 200) unless the submitter set it; adaptive
+    execution then coalesces the small ones.  Returns the value set, or None
+    when the setting was left as submitted."""
+    if spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS):
+        return None
+    partitions = max(MIN_SHUFFLE_PARTITIONS, -(-total_bytes // TARGET_PARTITION_BYTES))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    return partitions

@@ -107,3 +107,16 @@ def test_csv_job_matches_report_over_scan(spark, sf_small, scratch_dir):
     written = spark.read.parquet(os.path.join(scratch_dir, "o"))
     assert len([f for f in os.listdir(os.path.join(scratch_dir, "o")) if f.endswith(".parquet")]) == 1
     assert written.count() == got.count()
+
+
+def test_input_bytes_sums_file_sizes(spark, export_dir):
+    expected = sum(
+        os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(export_dir) for f in files
+    )
+    assert jobs.input_bytes(spark, export_dir) == expected
+
+
+def test_submitted_shuffle_width_is_kept(spark):
+    # the test session is started with spark.sql.shuffle.partitions set
+    assert jobs.size_shuffles(spark, 10 << 40) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
