@@ -11,26 +11,22 @@ but the result stays the same.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm.common import id_and_text, slices, table, with_id
+from salesframe.llm.seen_filters import passes, twice_seen
 
 BLANKS = " \t\n\v\f\r"
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
-#: Most bits of a filter: 64 MB.
-MAX_BITS = 1 << 29
-#: Bits of a segment, the unit in which tasks' filters are merged.
-SEGMENT_BITS = 1 << 20
+#: Bytes of text for each long line, for the size of the filters.
+LINE_BYTES = 200
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TO_LOWER = str.maketrans(_UPPER, _UPPER.lower())
 
@@ -43,84 +39,32 @@ def _long_keys(text: str, min_length: int) -> set[str]:
     return {k for k in map(line_key, text.split("\n")) if len(k) >= min_length}
 
 
-def _bit(key: str, bits: int) -> int:
-    return xxhash.xxh3_64_intdigest(key.encode()) & (bits - 1)
+def _hash(key: str) -> int:
+    return xxhash.xxh3_64_intdigest(key.encode())
 
 
-def _packed(positions: np.ndarray, size: int) -> bytes:
-    marks = np.zeros(size, bool)
-    marks[positions] = True
-    return zlib.compress(np.packbits(marks), 1)
+def _line_hashes(min_length: int):
+    """Of the long lines of each text, once for each text."""
 
-
-def _unpacked(segment: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(segment), np.uint8)
-
-
-def _task_filters(bits: int, min_length: int):
-    """This task's filters by segment."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros(0, np.int64)]
-        for batch in slices(batches):
-            keys = [_bit(k, bits) for t in batch.column("text").to_pylist() for k in _long_keys(t, min_length)]
-            found.append(np.array(keys, np.int64))
-        once, seen = np.unique(np.concatenate(found), return_counts=True)
-        size = min(bits, SEGMENT_BITS)
-        for segment in np.unique(once // size).tolist():
-            here = once // size == segment
-            yield pa.record_batch(
-                [
-                    pa.array([segment], pa.int32()), pa.array([TaskContext.get().partitionId() // 256], pa.int32()),
-                    pa.array([_packed(once[here] % size, size)], pa.binary()),
-                    pa.array([_packed(once[here & (seen > 1)] % size, size)], pa.binary()),
-                ],
-                ["segment", "part", "once", "twice"],
-            )
+    def run(texts: pa.Array) -> np.ndarray:
+        return np.array([_hash(k) for t in texts.to_pylist() for k in _long_keys(t, min_length)], np.uint64)
 
     return run
 
 
-def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """One segment of several filters: a bit once-seen in two of them is twice-seen."""
-    once, twice = 0, 0
-    for a, b in zip(rows["once"], rows["twice"], strict=True):
-        a, b = _unpacked(a), _unpacked(b)
-        twice = twice | b | (once & a)
-        once = once | a
-    return pd.DataFrame(
-        {"segment": rows["segment"][:1], "part": [0], "once": [zlib.compress(once, 1)], "twice": [zlib.compress(twice, 1)]}
-    )
-
-
-def twice_seen(docs: DataFrame, min_length: int = MIN_LENGTH) -> np.ndarray:
-    """The filter of keys that two documents may share, of at most MAX_BITS."""
-    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MAX_BITS, 1 << max(16, (size // 16).bit_length()))
-    fields = "segment int, part int, once binary, twice binary"
-    parts = docs.select("text").mapInArrow(_task_filters(bits, min_length), fields)
-    merged = parts.groupBy("segment", "part").applyInPandas(_merge, fields).groupBy("segment").applyInPandas(_merge, fields)
-    whole = np.zeros(bits // 8, np.uint8)
-    step = min(bits, SEGMENT_BITS) // 8
-    for row in merged.select("segment", "twice").toLocalIterator():
-        whole[row["segment"] * step : (row["segment"] + 1) * step] = _unpacked(bytes(row["twice"]))
-    return whole
-
-
 def _suspects(shared, min_length: int):
     """Keys that the filter suspects, once for each document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = shared.value
-        bits = len(twice) * 8
         for batch in slices(batches):
+            found = [(row, k) for row, t in enumerate(batch.column("text").to_pylist()) for k in _long_keys(t, min_length)]
+            suspected = passes(twice, np.array([_hash(k) for _, k in found], np.uint64)).tolist()
             rows, keys = [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                for key in _long_keys(text, min_length):
-                    at = _bit(key, bits)
-                    if twice[at >> 3] >> (7 - (at & 7)) & 1:
-                        rows.append(row)
-                        keys.append(key)
+            for (row, key), suspect in zip(found, suspected, strict=True):
+                if suspect:
+                    rows.append(row)
+                    keys.append(key)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(keys, pa.string())], ["doc_id", "line"])
 
     return run
@@ -160,7 +104,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docum
     one document; rows without an id count as none and keep all their lines.
     """
     docs = id_and_text(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(twice_seen(docs, min_length))
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    twice, _ = twice_seen(docs, _line_hashes(min_length), size // LINE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(twice)
     own = docs.where(F.col("doc_id").isNotNull())
     suspects = own.mapInArrow(_suspects(shared, min_length), with_id(docs, "line string")).distinct()
     repeated = suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))

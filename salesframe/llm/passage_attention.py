@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,5 +210,17 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, keep: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``docs`` that score ``keep`` or more, with all their columns."""
+    model = train(docs, labels)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            texts = pc.fill_null(batch.column("text"), "")
+            yield batch if model is None else batch.filter(pa.array(model.score(*passages(texts)) >= keep))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -183,7 +183,7 @@ def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     found = found.dropDuplicates(["_id", "_mark"])
     mark = F.substring(F.sha2(F.coalesce(docs["text"], F.lit("")), 256), 1, 32)
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (mark == found["_mark"]), "left")
-    replace = F.udf(masked, "string")
+    replace = F.udf(lambda text, spans: masked(text, spans), "string")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(replace("text", "_spans"))
     return joined.withColumn("text", text).select(*docs.columns)
 
