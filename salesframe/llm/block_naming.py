@@ -99,9 +99,10 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     heads = docs.mapInArrow(_heads(block_bytes, salt), with_id(docs, "text_sha256 string, keys array<binary>"))
     heads = staged(heads.withColumn("row", F.monotonically_increasing_id()), "document-heads")
 
+    total, longest = heads.agg(F.sum(F.size("keys")), F.max(F.size("keys"))).first()
+    total, longest = total or 0, longest or 1
     nodes = heads.select("row", F.size("keys").alias("n_blocks"), F.posexplode("keys").alias("pos", "key"))
-    nodes = staged(nodes.join(names, "key").select("row", "n_blocks", "pos", "name"), "named-nodes")
-    longest = nodes.agg(F.max("n_blocks")).first()[0] or 1
+    nodes = staged(nodes.join(names, "key").select("row", "n_blocks", "pos", "name"), "named-nodes", total)
     roots = nodes.where("n_blocks = 1").select("row", "n_blocks", "name")
     nodes = nodes.where("n_blocks > 1")
     width = 1
@@ -114,7 +115,7 @@ def document_names(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
         )
         pair_names = _numbered(pairs.select("left", "right").distinct(), "left", "right")
         nodes = staged(
-            pairs.join(pair_names, ["left", "right"]).select("row", "n_blocks", "pos", "name"), "named-nodes"
+            pairs.join(pair_names, ["left", "right"]).select("row", "n_blocks", "pos", "name"), "named-nodes", total
         )
         # a text is named once its blocks fit one node of this width
         roots = roots.unionByName(nodes.where(F.col("n_blocks") <= width).select("row", "n_blocks", "name"))

@@ -27,12 +27,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+#: Small rows in a file of a staged table whose size is known.
+ROWS_A_FILE = 500_000
+
+
+def staged(df: DataFrame, purpose: str, rows: int | None = None, rows_a_file: int = ROWS_A_FILE) -> DataFrame:
     """``df`` written to the shared folder and read back: computed once, its
-    lineage cut, and safe from lost executors."""
+    lineage cut, and safe from lost executors.  If it is known to have at most
+    ``rows`` rows, it is written in as few files as they need."""
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    df.write.parquet(path)
+    (df if rows is None else df.coalesce(rows // rows_a_file + 1)).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesframe.llm.byte_words import RangeHasher, mixed, text_bytes, words
 from salesframe.llm.common import id_and_text, slices, staged, table, with_id
-from salesframe.llm.components import connected_components
+from salesframe.llm.components import connected_components, tree_roots
 
 TREES = 24
 #: Hashes that candidates must share at least, and by which neighbours are sorted.
@@ -33,6 +33,8 @@ LEAST_DEPTH, DEPTH = 4, 8
 #: Following documents in a tree's order that are looked at.
 NEIGHBOURS = 3
 HASHES = TREES * LEAST_DEPTH
+#: Shingle sets, or pairs to compare, in a file.
+SETS_A_FILE = 20_000
 #: Standard deviations by which a candidate's estimate may miss the threshold.
 SLACK = 4
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -172,28 +174,33 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     fields = "n_shingles long, content binary, signature binary"
     described = staged(docs.mapInArrow(_describe(words_each), with_id(docs, fields)), "shingle-signatures")
     nodes = described.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
-    nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
+    nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-nodes", described.count())
     pairs = staged(candidates(nodes, percent / 100), "near-candidates")
+    n_pairs = pairs.count()
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(ends, "node").select("node", "content", "first_id")
     texts = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_sets(words_each), "content binary, shingles binary").dropDuplicates(["content"])
-    sets = staged(sets.join(wanted, "content").select("node", "shingles"), "shingle-sets")
+    sets = staged(sets.join(wanted, "content").select("node", "shingles"), "shingle-sets", 2 * n_pairs, SETS_A_FILE)
 
     def confirmed(some: DataFrame) -> DataFrame:
         of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
-        return staged(some.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long"), "near-links")
+        links = some.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long")
+        return staged(links, "near-links", n_pairs, SETS_A_FILE)
 
-    links = confirmed(pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")))
-    roots = connected_components(links)
+    # one link down from each document, so these are trees
+    best = confirmed(pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")))
+    roots = tree_roots(best.select(F.col("b").alias("node"), F.col("a").alias("root")))
     for side in ("a", "b"):
         of = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
         pairs = pairs.join(of, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    links = links.unionByName(confirmed(pairs.where("root_a <> root_b")))
-    roots = connected_components(links)
+    pairs = staged(pairs.where("root_a <> root_b"), "near-candidates", n_pairs)
+    links = confirmed(pairs).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    joined = connected_components(links).select(F.col("node").alias("tree"), F.col("root").alias("low"))
+    trees = nodes.select("content", "node", "first_id").join(roots, "node", "left").withColumn("tree", F.coalesce("root", "node"))
 
-    members = nodes.select("content", "node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = trees.drop("root").join(joined, "tree", "left").withColumn("root", F.coalesce("low", "tree"))
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, "root").select("content", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
