@@ -53,7 +53,7 @@ def with_id(docs: DataFrame, fields: str) -> T.StructType:
     return T.StructType([own, *T._parse_datatype_string(fields).fields])
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``size`` bytes, or one long row."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))

@@ -35,7 +35,7 @@ LONGEST_RUN = 256
 #: Runs with one digit in one task from which on the digit gets another pass.
 FREQUENT = 1000
 #: Bytes of runs whose windows are compared together.
-COMPARED_BYTES = 8 << 20
+COMPARED_BYTES = 4 << 20
 
 
 def _first_digits(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +78,7 @@ def _runs(shared, window: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, hot = shared.value
-        for batch in slices(batches, 2 << 20):
+        for batch in slices(batches, 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
             starts, digit, _ = _first_digits(data, offsets, window)
             if not len(starts):
@@ -162,7 +162,7 @@ def _later_ones(window: int):
 
 def _each_window(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, 1 << 19):
             own, place, found = _windows(batch, window)
             take = pa.array(own)
             yield pa.record_batch(

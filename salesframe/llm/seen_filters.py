@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesframe.llm.common import slices
 
@@ -53,7 +54,7 @@ def _positions(hashes_of: Callable, bits: int, frequent: int):
                 ["segment", "part", "once", "twice"],
             )
 
-        found = [np.zeros(0, np.uint64), *(hashes_of(b.column("text")) for b in slices(batches))]
+        found = [np.zeros(0, np.uint64), *(hashes_of(b.column("text")) for b in slices(batches, 1 << 20))]
         hashes, seen = np.unique(np.concatenate(found), return_counts=True)
         if frequent and (seen >= frequent).any():
             yield row(_FREQUENT, hashes[seen >= frequent], np.zeros(0, np.uint64))
@@ -71,20 +72,27 @@ def _positions(hashes_of: Callable, bits: int, frequent: int):
     return run
 
 
-def _merged(rows: pd.DataFrame) -> pd.DataFrame:
-    """One segment's positions of many tasks as two bit maps."""
-    if rows["segment"].iloc[0] == _FREQUENT:
-        hashes = np.unique(np.frombuffer(b"".join(rows["once"]), np.uint64))
-        return pd.DataFrame({"segment": [_FREQUENT], "part": [0], "once": [hashes.tobytes()], "twice": [b""]})
-    once, twice = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
-    for a, b in zip(rows["once"], rows["twice"], strict=True):
-        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-        twice[b] = True
-        twice[a[once[a]]] = True
-        once[a] = True
-    return pd.DataFrame(
-        {"segment": rows["segment"][:1], "part": [0], "once": [np.flatnonzero(once).astype(np.uint32).tobytes()], "twice": [np.flatnonzero(twice).astype(np.uint32).tobytes()]}
-    )
+def _merging(marks: Callable):
+    """Merges one segment's rows into one, as two bit maps.  ``marks`` reads a row's part."""
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["segment"].iloc[0] == _FREQUENT:
+            hashes = np.unique(np.frombuffer(b"".join(rows["once"]), np.uint64))
+            return pd.DataFrame({"segment": [_FREQUENT], "part": [0], "once": [hashes.tobytes()], "twice": [b""]})
+        once, twice = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
+        for a, b in zip(rows["once"], rows["twice"], strict=True):
+            a, b = marks(a), marks(b)
+            twice[b] = True
+            twice[a[once[a]]] = True
+            once[a] = True
+        bits = {"once": [np.packbits(once).tobytes()], "twice": [np.packbits(twice).tobytes()]}
+        return pd.DataFrame({"segment": rows["segment"][:1], "part": [0], **bits})
+
+    return merged
+
+
+def _from_bits(packed: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
 
 
 def twice_seen(docs: DataFrame, hashes_of: Callable, expected: int, frequent: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +101,14 @@ def twice_seen(docs: DataFrame, hashes_of: Callable, expected: int, frequent: in
     bits = filter_bits(expected)
     fields = "segment int, part int, once binary, twice binary"
     parts = docs.select("text").mapInArrow(_positions(hashes_of, bits, frequent), fields)
-    parts = parts.groupBy("segment", "part").applyInPandas(_merged, fields).groupBy("segment").applyInPandas(_merged, fields)
-    whole, hot = np.zeros(bits // 8, np.uint8), np.zeros(0, np.uint64)
+    parts = parts.groupBy("segment", "part").applyInPandas(_merging(lambda x: np.frombuffer(x, np.uint32)), fields)
+    whole = parts.groupBy("segment").applyInPandas(_merging(_from_bits), fields)
+    found, hot = np.zeros(bits // 8, np.uint8), np.zeros(0, np.uint64)
     step = SEGMENT_BITS // 8
-    for row in parts.toLocalIterator():
+    # a filter's bits, so MAX_BITS at most, and the few frequent hashes
+    for row in whole.select("segment", F.when(F.col("segment") == _FREQUENT, F.col("once")).otherwise(F.col("twice")).alias("bits")).collect():
         if row["segment"] == _FREQUENT:
-            hot = np.frombuffer(bytes(row["once"]), np.uint64)
-            continue
-        marks = np.zeros(SEGMENT_BITS, bool)
-        marks[np.frombuffer(bytes(row["twice"]), np.uint32)] = True
-        whole[row["segment"] * step : (row["segment"] + 1) * step] = np.packbits(marks)
-    return whole, hot
+            hot = np.frombuffer(bytes(row["bits"]), np.uint64)
+        else:
+            found[row["segment"] * step : (row["segment"] + 1) * step] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return found, hot
