@@ -8,8 +8,8 @@ The first digit of a suffix is the smallest hash of the short strings within
 its window.  Neighbouring suffixes mostly share it, so a run of them travels as
 one row with its text.  A filter over the corpus drops the runs whose digit
 occurs once.  The others meet by digit and are told apart by their whole windows
-within the task.  Digits so frequent that they would crowd a task get one more
-pass, in which each window goes its own way.
+within the task.  Digits so frequent that they would crowd a task get more
+passes: equal runs are reduced to the first, and then each window goes its own way.
 """
 
 from __future__ import annotations
@@ -220,11 +220,16 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     few = runs.where(~F.col("frequent")).repartition("digit").sortWithinPartitions("digit", *place)
     repeats = few.mapInArrow(_later_ones(window), ranged)
     if len(shared.value[1]):
+        # of equal runs only the first has windows that may be new
+        many = runs.where("frequent").withColumn("whole", F.xxhash64("bytes"))
+        first = many.groupBy("digit", "whole").agg(F.min(F.struct(*place)).alias("first"))
+        many = many.join(first, ["digit", "whole"]).withColumn("copy", F.struct(*place) != F.col("first"))
+        copies = many.where("copy").select(*place, (F.octet_length("bytes") - (window - 1)).cast("long").alias("count"))
         fields = with_id(docs, "mark binary, start long, digit long, content long")
-        many = runs.where("frequent").mapInArrow(_each_window(window), fields)
-        first = many.groupBy("digit", "content").agg(F.min(F.struct(*place)).alias("first"))
-        later = many.join(first, ["digit", "content"]).where(F.struct(*place) != F.col("first"))
-        repeats = repeats.unionByName(later.select(*place, F.lit(1).cast("long").alias("count")))
+        alone = many.where(~F.col("copy")).select(*place, "digit", "bytes").mapInArrow(_each_window(window), fields)
+        first = alone.groupBy("digit", "content").agg(F.min(F.struct(*place)).alias("first"))
+        later = alone.join(first, ["digit", "content"]).where(F.struct(*place) != F.col("first"))
+        repeats = repeats.unionByName(copies).unionByName(later.select(*place, F.lit(1).cast("long").alias("count")))
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "count")).alias("repeats"))
     fields = with_id(docs, "n_bytes long, n_removed long, n_spans long, kept binary")
     return docs.join(staged(repeats, "repeated-windows"), "doc_id", "left").mapInArrow(_without_repeats(window), fields)
