@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.common import id_and_text, slices, table, with_id
+from salesframe.llm.common import id_and_text, slices, staged, table, with_id
 from salesframe.llm.seen_filters import passes, twice_seen
 
 BLANKS = " \t\n\v\f\r"
@@ -108,7 +108,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docum
     twice, _ = twice_seen(docs, _line_hashes(min_length), size // LINE_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast(twice)
     own = docs.where(F.col("doc_id").isNotNull())
-    suspects = own.mapInArrow(_suspects(shared, min_length), with_id(docs, "line string")).distinct()
+    suspects = own.mapInArrow(_suspects(shared, min_length), with_id(docs, "line string"))
+    suspects = staged(suspects.distinct(), "suspected-lines")
     repeated = suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
     repeated = repeated.where(F.col("n") >= min_documents)
     gone = suspects.join(repeated, "line").where("doc_id <> keeper").select("doc_id", F.unhex(F.md5("line")).alias("line"))

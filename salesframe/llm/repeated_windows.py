@@ -221,7 +221,7 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     repeats = few.mapInArrow(_later_ones(window), ranged)
     if len(shared.value[1]):
         # of equal runs only the first has windows that may be new
-        many = runs.where("frequent").withColumn("whole", F.xxhash64("bytes"))
+        many = staged(runs.where("frequent").withColumn("whole", F.xxhash64("bytes")), "frequent-runs")
         first = many.groupBy("digit", "whole").agg(F.min(F.struct(*place)).alias("first"))
         many = many.join(first, ["digit", "whole"]).withColumn("copy", F.struct(*place) != F.col("first"))
         copies = many.where("copy").select(*place, (F.octet_length("bytes") - (window - 1)).cast("long").alias("count"))
