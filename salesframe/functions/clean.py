@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesframe.functions.stats import UNITS
+
 # Characters stripped by the "control-or-space" trim: every code point from
 # U+0000 to U+0020 inclusive (the same set Java's String.trim removes).
-_CTL = r"[\x{0000}-\x{0020}]"
+_CTL = "".join(map(chr, range(0x21)))
 
 # Garment sizes in size-chart order; sizes outside this list sort after it.
 SIZE_ORDER = ["XS", "S", "M", "L", "XL", "XXL", "3XL", "4XL", "5XL", "6XL", "Free"]
@@ -23,7 +25,7 @@ SHIPPED = "Shipped"
 
 def trim_ctl(c: Column) -> Column:
     """Remove characters <= U+0020 from both ends of a string column."""
-    return F.regexp_replace(c, rf"^{_CTL}+|{_CTL}+$", "")
+    return F.btrim(c, F.lit(_CTL))
 
 
 def is_blank(c: Column) -> Column:
@@ -49,10 +51,6 @@ def size_rank(size: Column) -> Column:
     return expr
 
 
-def is_nan_safe(c: Column) -> Column:
-    return F.isnan(c) & c.isNotNull()
-
-
 def real_amount(c: Column) -> Column:
     """Amount with NaN mapped to NULL."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
@@ -60,18 +58,14 @@ def real_amount(c: Column) -> Column:
 
 def is_bought(status: Column, qty: Column, amount: Column, ship_state: Column) -> Column:
     """A line counts as bought when it has a state, a shipped status and a
-    positive quantity and amount (NaN is not positive)."""
-    return (
-        ~is_blank(ship_state)
-        & F.coalesce(status.contains(SHIPPED), F.lit(False))
-        & F.coalesce(qty > 0, F.lit(False))
-        & F.coalesce((amount > 0) & ~F.isnan(amount), F.lit(False))
-    )
+    positive quantity and amount (NaN is not positive).  For use as a filter:
+    NULL means no, and the plain comparisons reach the Parquet scan."""
+    return ~is_blank(ship_state) & status.contains(SHIPPED) & (qty > 0) & (amount > 0) & ~F.isnan(amount)
 
 
 # Whole-text form of the export's order date: month and day of one or two
 # digits, then a two-digit year that means 20yy.
-_MDY = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})$"
+_MDY = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{2})\z"
 
 
 def parse_mdy(c: Column) -> Column:
@@ -91,7 +85,7 @@ def parse_mdy(c: Column) -> Column:
 def text_month(c: Column) -> Column:
     """Text before the first '-' read as an integer, NULL if it is not one."""
     head = F.substring_index(c, "-", 1)
-    return F.when(head.rlike(r"^[+-]?[0-9]+$"), head.try_cast("int"))
+    return F.when(head.rlike(r"^[+-]?[0-9]+\z"), head.try_cast("int"))
 
 
 def promo_tokens(c: Column) -> Column:
@@ -101,16 +95,16 @@ def promo_tokens(c: Column) -> Column:
 
 def promo_count(c: Column) -> Column:
     """Number of comma-separated promotion tokens, 0 when the list is NULL."""
-    return F.coalesce(F.size(promo_tokens(c)), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(promo_tokens(c)), F.lit(0)).cast("int")
 
 
 def promo_count_excluding(c: Column, needle: str) -> Column:
     """Number of tokens that do not contain ``needle`` in any letter case."""
     low = needle.lower()
-    return F.size(F.filter(promo_tokens(c), lambda t: ~F.lower(t).contains(low)))
+    return F.array_size(F.filter(promo_tokens(c), lambda t: ~F.lower(t).contains(low)))
 
 
-def amount_cents(c: Column) -> Column:
-    """Amount as an exact whole number of hundredths (amounts carry two
-    decimals); NULL for NULL or NaN amounts."""
-    return F.when(~F.isnan(c), F.round(c * F.lit(100.0)).cast("long"))
+def amount_units(c: Column) -> Column:
+    """Amount as a whole number of ten-thousandths, in a type whose sums do not
+    overflow; NULL for NULL or NaN amounts."""
+    return F.when(~F.isnan(c), F.round(c * F.lit(float(UNITS))).cast("long").cast("decimal(38,0)"))

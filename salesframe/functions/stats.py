@@ -1,13 +1,11 @@
-"""Exact moment arithmetic for amounts held as whole cents.
-
-Amounts carry two decimals, so ``cents`` are integers and the sums below are
-exact.  Population variance in cents squared is the rational number
-``(n * s2 - s1 * s1) / (n * n)``.  Floating point can both split equal
-variances and merge different ones, so comparisons use an exact sort key:
-the integer part of the rational followed by its fractional digits in
-18-digit chunks.  Two chunks separate any two different variances of groups
-with up to 10^9 lines each, which makes the key exact for the groups a report
-builds.
+"""Exact moments of amounts, held as whole ten-thousandths.
+
+With integer units the sums below are exact.  Floating point can both split
+equal variances and merge different ones, so comparisons use an exact sort key:
+the whole part of the population variance followed by its fractional digits in
+chunks of CHUNK_DIGITS.  Two different variances of groups with up to 10^12
+amounts each differ within these digits.  The arithmetic works on remainders
+of the mean, so no intermediate outgrows 38 digits at that size.
 """
 
 from __future__ import annotations
@@ -15,44 +13,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Units in one unit of currency.
+UNITS = 10_000
+CHUNK_DIGITS, CHUNKS = 12, 4
 _DEC = "decimal(38,0)"
-_CHUNK = 10**18
 
 
-def cents_sq(cents: Column) -> Column:
-    """Square of a cents value as an exact decimal."""
-    c = cents.cast(_DEC)
-    return c * c
+def units_sq(units: Column) -> Column:
+    return units.cast(_DEC) * units.cast(_DEC)
 
 
-def variance_numerator(n: Column, s1: Column, s2: Column) -> Column:
-    """n * s2 - s1^2 as an exact decimal (variance times n^2, in cents^2)."""
-    s1d = s1.cast(_DEC)
-    return (n.cast(_DEC) * s2.cast(_DEC) - s1d * s1d).cast(_DEC)
+def _div(a: Column, b: Column) -> Column:
+    """Whole quotient, exact for decimals."""
+    return F.call_function("div", a, b).cast(_DEC)
+
+
+def _variance(n: Column, s1: Column, s2: Column) -> tuple[Column, Column, Column]:
+    """Population variance in squared units: whole part, then numerator and
+    denominator of the rest.  ``n`` amounts, ``s1`` their sum, ``s2`` the sum of
+    their squares."""
+    n, s1, s2 = (F.when(n > 0, c).cast(_DEC) for c in (n, s1, s2))
+    mean = _div(s1, n)
+    rest = (s1 - mean * n).cast(_DEC)
+    # squares around the whole mean are small
+    around = (s2 - mean * (s1 + rest)).cast(_DEC)
+    whole = _div(around, n)
+    above = ((around - whole * n) * n - rest * rest).cast(_DEC)
+    square = (n * n).cast(_DEC)
+    below_zero = above < 0
+    return whole - F.when(below_zero, 1).otherwise(0), F.when(below_zero, above + square).otherwise(above).cast(_DEC), square
 
 
 def exact_variance_key(n: Column, s1: Column, s2: Column) -> Column:
-    """Struct that orders exactly like the population variance of the group.
-
-    ``n`` is the number of amounts, ``s1`` the sum of cents and ``s2`` the sum
-    of squared cents.  NULL when the group has no amounts.
-    """
-    num = variance_numerator(n, s1, s2)
-    den = (n.cast(_DEC) * n.cast(_DEC)).cast(_DEC)
-    whole = F.floor(num / den).cast(_DEC)
-    r0 = (num - whole * den).cast(_DEC)
-    d1 = F.floor((r0 * F.lit(_CHUNK).cast(_DEC)).cast(_DEC) / den).cast(_DEC)
-    r1 = (r0 * F.lit(_CHUNK).cast(_DEC) - d1 * den).cast(_DEC)
-    d2 = F.floor((r1 * F.lit(_CHUNK).cast(_DEC)).cast(_DEC) / den).cast(_DEC)
-    return F.when(
-        n > 0,
-        F.struct(whole.alias("v0"), d1.alias("v1"), d2.alias("v2")),
-    )
-
-
-def variance_from_cents(n: Column, s1: Column, s2: Column) -> Column:
-    """Population variance in currency units as a double, computed from the
-    exact numerator and rounded once at the end."""
-    num = variance_numerator(n, s1, s2)
-    den = (n.cast(_DEC) * n.cast(_DEC)).cast(_DEC)
-    return F.when(n > 0, num.cast("double") / den.cast("double") / F.lit(10000.0))
+    """Struct that orders exactly like the population variance of the group;
+    NULL when the group has no amounts."""
+    whole, rest, square = _variance(n, s1, s2)
+    digits, shift = [whole.alias("v0")], F.lit(10**CHUNK_DIGITS).cast(_DEC)
+    for i in range(CHUNKS):
+        scaled = (rest * shift).cast(_DEC)
+        digit = _div(scaled, square)
+        digits.append(digit.alias(f"v{i + 1}"))
+        rest = (scaled - digit * square).cast(_DEC)
+    return F.when(n > 0, F.struct(*digits))
+
+
+def variance_from_units(n: Column, s1: Column, s2: Column) -> Column:
+    """Population variance in squared currency, NULL without amounts."""
+    whole, rest, square = _variance(n, s1, s2)
+    return (whole.cast("double") + rest.cast("double") / square.cast("double")) / F.lit(float(UNITS) ** 2)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.clean import (
-    amount_cents,
+    amount_units,
     is_bought,
     norm_size,
     norm_state,
@@ -30,9 +30,9 @@ from salesframe.functions.clean import (
     trim_ctl,
 )
 from salesframe.functions.stats import (
-    cents_sq,
+    units_sq,
     exact_variance_key,
-    variance_from_cents,
+    variance_from_units,
 )
 from salesframe.operators.best import pick_min_by
 from salesframe.operators.trailing import spread_to_trailing_dates
@@ -57,17 +57,17 @@ def bought_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_cents(bought: DataFrame) -> DataFrame:
-    """Per (state, day, size): quantity, line count and exact cent moments.
+def daily_units(bought: DataFrame) -> DataFrame:
+    """Per (state, day, size): quantity, line count and exact amount moments.
     The day may be NULL (unreadable date) so the state totals stay whole."""
-    cents = amount_cents(F.col("amount"))
+    units = amount_units(F.col("amount"))
     return bought.groupBy("state", "order_date", "size").agg(
         F.sum(F.col("qty").cast("bigint")).alias("qty_sum"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("amount")).alias("amount_sum"),
         F.sum(F.col("amount") * F.col("amount")).alias("amount_sq_sum"),
-        F.sum(cents).alias("c1"),
-        F.sum(cents_sq(cents)).alias("c2"),
+        F.sum(units).alias("c1"),
+        F.sum(units_sq(units)).alias("c2"),
     )
 
 
@@ -90,14 +90,14 @@ def bought_by_state_of(lines: DataFrame) -> DataFrame:
 
 
 def daily_size_moments_of(lines: DataFrame) -> DataFrame:
-    daily = daily_cents(bought_lines(lines))
+    daily = daily_units(bought_lines(lines))
     return daily.where(F.col("order_date").isNotNull()).select(
         "state", "order_date", "size", "qty_sum", "amount_sum", "amount_sq_sum", "lines"
     )
 
 
-def _trailing_cents(lines: DataFrame, threshold: int, short: int, long: int) -> DataFrame:
-    return trailing_from_daily(daily_cents(bought_lines(lines)), threshold, short, long)
+def _trailing_units(lines: DataFrame, threshold: int, short: int, long: int) -> DataFrame:
+    return trailing_from_daily(daily_units(bought_lines(lines)), threshold, short, long)
 
 
 def trailing_from_daily(daily: DataFrame, threshold: int, short: int, long: int) -> DataFrame:
@@ -119,13 +119,13 @@ def trailing_from_daily(daily: DataFrame, threshold: int, short: int, long: int)
 def trailing_window_size_moments_of(lines: DataFrame, threshold: int = THRESHOLD,
                                     short: int = SHORT_WIDTH,
                                     long: int = LONG_WIDTH) -> DataFrame:
-    t = _trailing_cents(lines, threshold, short, long)
+    t = _trailing_units(lines, threshold, short, long)
     return t.select(
         "state",
         "window_date",
         "size",
         "qty_sum",
-        variance_from_cents(F.col("lines"), F.col("c1"), F.col("c2")).alias("amount_var_pop"),
+        variance_from_units(F.col("lines"), F.col("c1"), F.col("c2")).alias("amount_var_pop"),
         "lines",
     )
 
@@ -141,12 +141,12 @@ def _best_size_order(df: DataFrame):
 
 def best_size_by_window_of(lines: DataFrame, threshold: int = THRESHOLD,
                            short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
-    return best_size_from_daily(daily_cents(bought_lines(lines)), threshold, short, long)
+    return best_size_from_daily(daily_units(bought_lines(lines)), threshold, short, long)
 
 
 def best_size_from_daily(daily: DataFrame, threshold: int = THRESHOLD,
                          short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
-    """The best-size report from per-day sums with exact cent moments."""
+    """The best-size report from per-day sums with exact amount moments."""
     t = trailing_from_daily(daily, threshold, short, long)
     best = pick_min_by(t, ["state", "window_date"], _best_size_order(t), ["size"])
     return best.select("state", "window_date", F.col("size").alias("best_size"))
@@ -225,12 +225,12 @@ def best_size_by_state_of(lines: DataFrame) -> DataFrame:
     """Per state over the whole input (every bought line, whatever its day),
     the size with the most quantity, with the window report's tie-breaks:
     one aggregation per (state, size), then the pick per state."""
-    cents = amount_cents(F.col("amount"))
+    units = amount_units(F.col("amount"))
     per_size = bought_lines(lines).groupBy("state", "size").agg(
         F.sum(F.col("qty").cast("bigint")).alias("qty_sum"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(cents).alias("c1"),
-        F.sum(cents_sq(cents)).alias("c2"),
+        F.sum(units).alias("c1"),
+        F.sum(units_sq(units)).alias("c2"),
     )
     best = pick_min_by(per_size, ["state"], _best_size_order(per_size), ["size", "qty_sum"])
     return best.select("state", F.col("size").alias("best_size"), "qty_sum")

@@ -6,9 +6,9 @@ courier-shipped lines.  Candidates are Standard-service lines with at least
 ``needle`` in any letter case is platform-funded).  Candidates priced
 strictly below their state's baseline are grouped by city.
 
-The baseline table has one row per distinct state text, so the join with the
-candidates is a small-side join that adaptive execution turns into a
-broadcast when the measured size allows it; the comparison against the mean
+The baseline table has one row per distinct state text.  It is written first,
+so Spark knows its size and broadcasts it under its own limit before any line
+is shuffled on its state; the comparison against the mean
 is done exactly as ``amount * n < sum`` on decimals.
 """
 
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.functions.clean import promo_count_excluding, promo_tokens, real_amount
+from salesframe.session import small_table
 from salesframe.sources.tables import order_lines
 
 MIN_PROMOS = 3
 NEEDLE = "amazon"
-_MONEY = "decimal(38,2)"
+_MONEY = "decimal(38,4)"
 
 
 def merchant_shipped_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def below_baseline_lines(lines: DataFrame, min_promos: int = MIN_PROMOS,
     cand = promoted_standard_lines(lines, min_promos, needle).where(
         F.col("ship_state").isNotNull() & F.col("amount").isNotNull()
     )
-    base = _baseline_sums(lines).where(F.col("ship_state").isNotNull())
+    base = small_table(_baseline_sums(lines).where(F.col("ship_state").isNotNull()), "state-baseline")
     joined = cand.join(base, "ship_state")
     below = (F.col("amount").cast(_MONEY) * F.col("lines").cast("decimal(20,0)")) < F.col(
         "amount_dec_sum"

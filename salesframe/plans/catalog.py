@@ -21,6 +21,7 @@ from salesframe.functions.clean import (
 )
 from salesframe.plans.best_size import LONG_WIDTH, SHORT_WIDTH, THRESHOLD, bought_lines
 from salesframe.session import run_dir
+from salesframe.session import small_table
 from salesframe.sources.tables import SIZE_CHART, order_lines, read_table
 
 NEEDLE = "amazon"
@@ -113,13 +114,12 @@ def width_lookup_of(lines: DataFrame, threshold: int = THRESHOLD,
                     short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
     """Each bought line with its state's window width.  The lookup holds only
     high-volume states; it has at most one row per state and is joined to
-    the lines as the small side (adaptive execution broadcasts it after
-    measuring it)."""
+    the lines as a written table, whose size Spark knows from the start."""
     bought = bought_lines(lines)
     lookup = bought.groupBy("state").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > F.lit(threshold)
     ).select("state", F.lit(short).alias("lookup_width"))
-    joined = bought.join(lookup, "state", "left")
+    joined = bought.join(small_table(lookup, "window-widths"), "state", "left")
     return joined.select(
         "line_index",
         "state",

@@ -9,7 +9,7 @@ of lines.  Each job parses the text once: the typed rows of the good lines
 and the raw rows of the malformed ones are written together to a staging
 table in the shared folder, and the report (reading only the columns it
 needs) and the quarantine both come from that table.  A job returns its
-report as computed, from a checkpoint in the shared folder, so publishing it
+report as computed, from a table in the shared folder, so publishing it
 and handing it back cost one computation.
 
 * best size over trailing windows: fields by position, malformed lines
@@ -37,16 +37,24 @@ from salesframe.plans.ingest import TABLE_COLUMNS, parsed_rows
 from salesframe.plans.promo_spread import kth_promo_amount_stddev_of
 from salesframe.plans.sinks import SPREAD_K, best_size_csv_to, spread_parquet_to, variety_csv_to
 from salesframe.plans.variety import median_style_variety_of
-from salesframe.session import run_dir, shared_dir
-from salesframe.sources.tables import REPORT_TEXT_LINES, read_table
+from salesframe.session import run_dir
+from salesframe.sources.tables import REPORT_TEXT_LINES, path_exists, read_table
 
 LOGGED_PREFIX = 50
 
 
 def _kept(report: DataFrame) -> DataFrame:
     """The report, computed once and kept in the shared folder."""
-    shared_dir(report.sparkSession)
-    return report.checkpoint(eager=True)
+    path = run_dir(report.sparkSession, "staging/reports")
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Stop before any work if one of the paths is taken."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
 
 
 def staged(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +71,9 @@ def staged(text_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_to(bad: DataFrame, path: str) -> None:
-    """Write the malformed lines with file, line number and reason."""
-    bad.write.mode("errorifexists").parquet(path)
+    """Write the malformed lines with file, line number and reason, in place of
+    an earlier run's."""
+    bad.write.mode("overwrite").parquet(path)
 
 
 def log_skipped_to(bad: DataFrame, path: str) -> None:
@@ -73,10 +82,11 @@ def log_skipped_to(bad: DataFrame, path: str) -> None:
     bad.select(F.concat_ws(
         "\t", "file_name", F.col("line_no").cast("string"), "reason",
         F.substring("line", 1, LOGGED_PREFIX),
-    ).alias("value")).write.mode("errorifexists").text(path)
+    ).alias("value")).write.mode("overwrite").text(path)
 
 
 def best_size_by_window_job(text_lines: DataFrame, output: str, quarantine: str) -> DataFrame:
+    refuse_existing(text_lines.sparkSession, output, quarantine)
     good, bad = staged(text_lines)
     report = _kept(best_size_by_window_of(good))
     quarantine_to(bad, quarantine)

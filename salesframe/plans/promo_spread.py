@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesframe.functions.clean import amount_cents, parse_mdy, promo_count
-from salesframe.functions.stats import cents_sq, variance_numerator
+from salesframe.functions.clean import amount_units, parse_mdy, promo_count
+from salesframe.functions.stats import units_sq, variance_from_units
 from salesframe.sources.tables import order_lines
 
 K = 5
@@ -40,20 +40,18 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     ).where(F.col("sku").isNotNull() & F.col("month").isNotNull())
 
 
-def _std_from_cents(n, c1, c2):
-    num = variance_numerator(n, c1, c2).cast("double")
-    den = (n.cast("double") * n.cast("double"))
-    return F.when(n > 0, F.round(F.sqrt(num / den) / F.lit(100.0), 4))
+def _std_from_units(n, c1, c2):
+    return F.round(F.sqrt(variance_from_units(n, c1, c2)), 4)
 
 
 def count_moments(keyed: DataFrame) -> DataFrame:
     """Per (sku, month, promo_count): lines and exact amount moments."""
-    cents = amount_cents(F.col("amount"))
+    units = amount_units(F.col("amount"))
     return keyed.groupBy("sku", "month", "promo_count").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(cents).alias("n"),
-        F.sum(cents).alias("c1"),
-        F.sum(cents_sq(cents)).alias("c2"),
+        F.count(units).alias("n"),
+        F.sum(units).alias("c1"),
+        F.sum(units_sq(units)).alias("c2"),
     )
 
 
@@ -84,7 +82,7 @@ def kth_promo_amount_stddev_of(lines: DataFrame, k: int = K) -> DataFrame:
     t = with_targets(count_moments(keyed_lines(lines)), k)
     hit = t.where(F.col("promo_count") == F.col("target_count"))
     return hit.select(
-        "sku", "month", _std_from_cents(F.col("n"), F.col("c1"), F.col("c2")).alias("std")
+        "sku", "month", _std_from_units(F.col("n"), F.col("c1"), F.col("c2")).alias("std")
     )
 
 
@@ -136,15 +134,15 @@ def promotion_rank_of(lines: DataFrame, rank_chunk: int = RANK_CHUNK) -> DataFra
 
 
 def amount_stddev_by_sku_month_of(lines: DataFrame) -> DataFrame:
-    cents = amount_cents(F.col("amount"))
+    units = amount_units(F.col("amount"))
     grouped = keyed_lines(lines).groupBy("sku", "month").agg(
-        F.count(cents).alias("amounts"),
-        F.sum(cents).alias("c1"),
-        F.sum(cents_sq(cents)).alias("c2"),
+        F.count(units).alias("amounts"),
+        F.sum(units).alias("c1"),
+        F.sum(units_sq(units)).alias("c2"),
     )
     return grouped.select(
         "sku", "month", "amounts",
-        _std_from_cents(F.col("amounts"), F.col("c1"), F.col("c2")).alias("std"),
+        _std_from_units(F.col("amounts"), F.col("c1"), F.col("c2")).alias("std"),
     )
 
 

@@ -52,13 +52,14 @@ def median_style_variety_of(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_style_variety_of(lines: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct SKUs per (month, state, style): one
-    aggregation with fixed-size sketches instead of an exact dedupe."""
+def approx_style_variety_of(lines: DataFrame) -> DataFrame:
+    """Theta-sketch estimate of distinct SKUs per (month, state, style): one
+    aggregation with sketches of bounded size, exact while a group has no more
+    SKUs than its sketch has entries."""
     keyed = extended_size_lines(lines)
-    return keyed.groupBy("month", "state", "style").agg(
-        F.approx_count_distinct("sku", rsd).alias("skus_estimate")
-    )
+    # the sketch passes over empty text, but an empty SKU counts
+    sketch = F.theta_sketch_agg(F.concat(F.lit("s"), F.col("sku")))
+    return keyed.groupBy("month", "state", "style").agg(F.theta_sketch_estimate(sketch).alias("skus_estimate"))
 
 
 def approx_median_style_variety_of(lines: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -17,7 +17,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
@@ -41,6 +41,14 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), purpose, uuid.uuid4().hex)
 
 
+def small_table(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as one file to the shared folder and read back, for small
+    join sides: Spark then plans with their real size."""
+    path = run_dir(df.sparkSession, purpose)
+    df.coalesce(1).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 TARGET_PARTITION_BYTES = 256 << 20
 MIN_SHUFFLE_PARTITIONS = 200

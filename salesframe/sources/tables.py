@@ -42,3 +42,14 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if err.getCondition() in _ABSENT:
             return None
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is at ``path``, in any file system Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
