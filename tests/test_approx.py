@@ -33,7 +33,9 @@ def test_distinct_estimates_close_to_exact(lines):
     est = {tuple(r[k] for k in key): r.skus_estimate for r in approx_style_variety_of(lines).collect()}
     assert set(est) == set(exact)
     for k, n in exact.items():
-        assert abs(est[k] - n) <= max(1, 0.15 * n), (k, n, est[k])
+        assert est[k] == n if n < 10 else abs(est[k] - n) <= 0.1 * n, (k, n, est[k])
+    close = [abs(est[k] - n) <= 0.04 * n for k, n in exact.items()]
+    assert sum(close) >= 0.95 * len(close)
 
 
 def test_approximate_median_variety_is_a_middle_count(lines):

@@ -97,8 +97,19 @@ def test_batch_entry_over_csv_files(spark, export_dir, scratch_dir):
     assert lines == want and len(lines) == 10 and all(line.endswith(",M") for line in lines)
     quarantined = spark.read.parquet(out + "_quarantine").count()
     assert quarantined == 3
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         jobs.main(["best_size_by_window", export_dir, out])
+    free = os.path.join(scratch_dir, "free")
+    with pytest.raises(FileExistsError):
+        csv_jobs.best_size_by_window_job(export_lines(spark, export_dir), out, free)
+    assert not os.path.exists(free)
+
+
+@pytest.mark.parametrize("name", ["median_style_variety", "city_cancellation_rate", "kth_promo_amount_stddev"])
+def test_job_runs_again_with_the_same_paths(spark, export_dir, scratch_dir, name):
+    out = os.path.join(scratch_dir, name)
+    jobs.main([name, export_dir, out])
+    jobs.main([name, export_dir, out])
 
 
 def test_csv_job_matches_report_over_scan(spark, sf_small, scratch_dir):
