@@ -10,6 +10,8 @@ of the mean, so no intermediate outgrows 38 digits at that size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,36 +30,39 @@ def _div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b).cast(_DEC)
 
 
-def _variance(n: Column, s1: Column, s2: Column) -> tuple[Column, Column, Column]:
-    """Population variance in squared units: whole part, then numerator and
-    denominator of the rest.  ``n`` amounts, ``s1`` their sum, ``s2`` the sum of
-    their squares."""
-    n, s1, s2 = (F.when(n > 0, c).cast(_DEC) for c in (n, s1, s2))
-    mean = _div(s1, n)
-    rest = (s1 - mean * n).cast(_DEC)
+def _then(value: Column, step: Callable[[Column], Column]) -> Column:
+    """``step`` applied to ``value``, which is computed once however often the
+    step reads it; plain nesting would double the expression at every step."""
+    return F.transform(F.array(value), step)[0]
+
+
+def _variance(n: Column, s1: Column, s2: Column) -> Column:
+    """Population variance in squared units: ``whole`` part, then ``rest`` over
+    ``square``.  ``n`` amounts, ``s1`` their sum, ``s2`` the sum of their squares."""
+    n = F.when(n > 0, n).cast(_DEC)
+    found = F.struct(n.alias("n"), s1.cast(_DEC).alias("s1"), s2.cast(_DEC).alias("s2"), _div(s1.cast(_DEC), n).alias("mean"))
+    found = _then(found, lambda t: F.struct(t["n"].alias("n"), t["s1"].alias("s1"), t["s2"].alias("s2"), t["mean"].alias("mean"), (t["s1"] - t["mean"] * t["n"]).cast(_DEC).alias("r")))
     # squares around the whole mean are small
-    around = (s2 - mean * (s1 + rest)).cast(_DEC)
-    whole = _div(around, n)
-    above = ((around - whole * n) * n - rest * rest).cast(_DEC)
-    square = (n * n).cast(_DEC)
-    below_zero = above < 0
-    return whole - F.when(below_zero, 1).otherwise(0), F.when(below_zero, above + square).otherwise(above).cast(_DEC), square
+    found = _then(found, lambda t: F.struct(t["n"].alias("n"), t["r"].alias("r"), (t["s2"] - t["mean"] * (t["s1"] + t["r"])).cast(_DEC).alias("around")))
+    found = _then(found, lambda t: F.struct(t["n"].alias("n"), t["r"].alias("r"), t["around"].alias("around"), _div(t["around"], t["n"]).alias("whole")))
+    found = _then(found, lambda t: F.struct(t["whole"].alias("whole"), ((t["around"] - t["whole"] * t["n"]) * t["n"] - t["r"] * t["r"]).cast(_DEC).alias("rest"), (t["n"] * t["n"]).cast(_DEC).alias("square")))
+    borrow = lambda t: F.when(t["rest"] < 0, F.lit(1)).otherwise(F.lit(0)).cast(_DEC)
+    return _then(found, lambda t: F.struct((t["whole"] - borrow(t)).cast(_DEC).alias("whole"), (t["rest"] + borrow(t) * t["square"]).cast(_DEC).alias("rest"), t["square"].alias("square")))
 
 
 def exact_variance_key(n: Column, s1: Column, s2: Column) -> Column:
-    """Struct that orders exactly like the population variance of the group;
+    """Array that orders exactly like the population variance of the group;
     NULL when the group has no amounts."""
-    whole, rest, square = _variance(n, s1, s2)
-    digits, shift = [whole.alias("v0")], F.lit(10**CHUNK_DIGITS).cast(_DEC)
-    for i in range(CHUNKS):
-        scaled = (rest * shift).cast(_DEC)
-        digit = _div(scaled, square)
-        digits.append(digit.alias(f"v{i + 1}"))
-        rest = (scaled - digit * square).cast(_DEC)
-    return F.when(n > 0, F.struct(*digits))
+    shift = F.lit(10**CHUNK_DIGITS).cast(_DEC)
+    found = _then(_variance(n, s1, s2), lambda t: F.struct(F.array(t["whole"]).alias("digits"), t["rest"].alias("rest"), t["square"].alias("square")))
+    for _ in range(CHUNKS):
+        found = _then(found, lambda t: F.struct(t["digits"].alias("digits"), (t["rest"] * shift).cast(_DEC).alias("scaled"), t["square"].alias("square")))
+        found = _then(found, lambda t: F.struct(t["digits"].alias("digits"), t["scaled"].alias("scaled"), t["square"].alias("square"), _div(t["scaled"], t["square"]).alias("digit")))
+        found = _then(found, lambda t: F.struct(F.concat(t["digits"], F.array(t["digit"])).alias("digits"), (t["scaled"] - t["digit"] * t["square"]).cast(_DEC).alias("rest"), t["square"].alias("square")))
+    return F.when(n > 0, found["digits"])
 
 
 def variance_from_units(n: Column, s1: Column, s2: Column) -> Column:
     """Population variance in squared currency, NULL without amounts."""
-    whole, rest, square = _variance(n, s1, s2)
-    return (whole.cast("double") + rest.cast("double") / square.cast("double")) / F.lit(float(UNITS) ** 2)
+    value = _then(_variance(n, s1, s2), lambda t: t["whole"].cast("double") + t["rest"].cast("double") / t["square"].cast("double"))
+    return F.when(n > 0, value / F.lit(float(UNITS) ** 2))
