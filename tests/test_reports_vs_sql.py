@@ -6,6 +6,7 @@ from salesframe.plans import (
     best_size,
     cancellation,
     catalog,
+    demand,
     promo_spread,
     reference_sql,
     status_feed,
@@ -47,6 +48,12 @@ REPORTS = {
     "width_lookup": catalog.width_lookup,
     "order_date_parse": catalog.order_date_parse,
     "order_date_rejects": catalog.order_date_rejects,
+    "b2b_mix_by_state_month": demand.b2b_mix_by_state_month,
+    "return_rate_by_sku_month": demand.return_rate_by_sku_month,
+    "daily_bought_trend": demand.daily_bought_trend,
+    "sales_summary_with_subtotals": demand.sales_summary_with_subtotals,
+    "styles_bought_together": demand.styles_bought_together,
+    "ship_state_repair": demand.ship_state_repair,
     "current_order_lines": status_feed.current_order_lines,
     "status_update_orphans": status_feed.status_update_orphans,
     "city_cancellation_rate_current": status_feed.city_cancellation_rate_current,
