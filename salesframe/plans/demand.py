@@ -66,8 +66,9 @@ def daily_bought_trend_of(lines: DataFrame, days: int = TREND_DAYS) -> DataFrame
         F.sum(F.col("qty").cast("bigint")).alias("qty_sum"), F.sum("amount").alias("amount_sum"))
     by_day = Window.partitionBy("state").orderBy("day")
     next_day = F.coalesce(F.lead("day").over(by_day), F.date_add("day", 1))
-    gaps = F.sequence(F.lit(0), F.date_diff(next_day, F.col("day")) - 1)
-    filled = daily.select("*", F.explode(gaps).alias("gap")).select(
+    filled = daily.withColumn("days", F.date_diff(next_day, F.col("day"))).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("days") - 1)).alias("gap")
+    ).select(
         "state",
         F.date_add("day", F.col("gap")).alias("order_date"),
         F.when(F.col("gap") == 0, F.col("qty_sum")).otherwise(0).alias("qty_sum"),

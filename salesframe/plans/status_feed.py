@@ -16,83 +16,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.plans.cancellation import city_cancellation_rate_of
+from salesframe.plans.cancellation import city_rates_from_role_counts, city_role_counts
 from salesframe.session import run_dir
+from salesframe.sources.part_table import PartTable
 from salesframe.sources.tables import STATUS_UPDATES, order_lines, read_table
 
 KEY = ["order_id", "sku"]
+LINE_COLUMNS = ["line_index", *KEY, "status", "courier_status"]
 
 
-def latest_events(updates: DataFrame) -> DataFrame:
-    """One row per (order_id, sku): the winning event's id and values."""
-    best = F.max(
-        F.struct(
-            F.col("updated_at").alias("updated_at"),
-            F.col("update_id").alias("update_id"),
-            F.col("status").alias("status"),
-            F.col("courier_status").alias("courier_status"),
-        )
-    ).alias("e")
-    latest = updates.where(F.col("sku").isNotNull()).groupBy(*KEY).agg(best)
-    return latest.select(
-        *KEY,
-        F.col("e.update_id").alias("applied_update_id"),
-        F.col("e.status").alias("new_status"),
-        F.col("e.courier_status").alias("new_courier_status"),
-    )
+EVENT = "struct<updated_at: timestamp, update_id: bigint, status: string, courier_status: string>"
 
 
-def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """All columns of ``lines`` with status and courier_status replaced by the
-    latest matching event, plus ``applied_update_id`` (NULL when none)."""
-    return apply_latest(lines, latest_events(updates))
-
-
-def apply_latest(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """``lines`` with the values of ``latest`` (one winning event per key, as
-    from :func:`latest_events`) applied."""
-    joined = lines.join(latest, KEY, "left")
-    hit = F.col("applied_update_id").isNotNull()
-    cols = []
-    for c in lines.columns:
-        if c == "status":
-            cols.append(F.when(hit, F.col("new_status")).otherwise(F.col("status")).alias("status"))
-        elif c == "courier_status":
-            cols.append(
-                F.when(hit, F.col("new_courier_status"))
-                .otherwise(F.col("courier_status"))
-                .alias("courier_status")
-            )
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols, "applied_update_id")
-
-
-def upsert_status(spark: SparkSession, table_path: str, updates: DataFrame, out_path: str) -> DataFrame:
-    """Merge the feed into the order-line table at ``table_path`` and write
-    the merged table to ``out_path`` (a new snapshot; the input snapshot is
-    left as it is).  Events already applied are applied again to the same
-    result, so rerunning with the same events changes nothing."""
-    current = spark.read.parquet(table_path)
-    base = current.drop("applied_update_id") if "applied_update_id" in current.columns else current
-    merged = apply_updates(base, updates)
-    if "applied_update_id" in current.columns:
-        merged = merged.withColumn(
-            "applied_update_id",
-            F.coalesce(F.col("applied_update_id"), F.lit(None).cast("bigint")),
-        )
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def latest_events(updates: DataFrame) -> DataFrame:
+    """One row per (order_id, sku) with its winning event as ``new_event``."""
+    event = F.struct("updated_at", "update_id", "status", "courier_status").cast(EVENT)
+    return updates.where(F.col("sku").isNotNull()).groupBy(*KEY).agg(F.max(event).alias("new_event"))
 
 
-def current_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    return apply_updates(lines, updates).select(
+def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """``lines`` with status and courier_status of the latest matching event.
+
+    The event applied is kept in the column ``event`` (NULL when none), so
+    later calls replace a status only by a later event, whatever arrives."""
+    known = lines if "event" in lines.columns else lines.withColumn("event", F.lit(None).cast(EVENT))
+    merged = known.join(latest_events(updates), KEY, "left").withColumn("event", F.greatest("event", "new_event"))
+    return merged.select(*[
+        F.when(F.col("event").isNotNull(), F.col(f"event.{c}")).otherwise(F.col(c)).alias(c)
+        if c in ("status", "courier_status") else F.col(c)
+        for c in known.columns
+    ])
+
+
+def status_table(lines: DataFrame, path: str, parts: int = 64) -> PartTable:
+    """The order-line table at ``path`` that status events are merged into,
+    filled with ``lines`` if it is new."""
+    unmerged = lines.withColumn("event", F.lit(None).cast(EVENT))
+    table = PartTable(lines.sparkSession, path, unmerged.schema, ("order_id",), parts)
+    if not table.versions():
+        table.write(unmerged, 0)
+    return table
+
+
+def upsert_status(table: PartTable, updates: DataFrame, version: int | None = None) -> None:
+    """Merge status events into the order-line table, rewriting only the parts
+    that hold their orders.  Older, repeated or no events change no row.
+
+    A caller that may repeat a merge after a failure gives it a ``version``
+    (above 0, rising); the repeated merge then starts from the same rows."""
+    touched = table.touched(updates)
+    if not touched:
+        return
+    if version is None:
+        version = max(table.versions().values(), default=0) + 1
+    table.write(apply_updates(table.read(touched, before=version), updates), version)
+
+
+def status_columns(lines: DataFrame) -> DataFrame:
+    """Key, current status and applied event of lines after a merge."""
+    return lines.select(
         F.col("line_index").cast("bigint").alias("line_index"),
         "order_id", "sku", "status", "courier_status",
-        F.col("applied_update_id").cast("bigint").alias("applied_update_id"),
+        F.col("event.update_id").alias("applied_update_id"),
     )
 
 
+def current_lines(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    return status_columns(apply_updates(lines, updates))
+
+
 def orphan_events(lines: DataFrame, updates: DataFrame) -> DataFrame:
     keys = lines.select(*KEY).where(F.col("sku").isNotNull())
     orphans = updates.join(keys, KEY, "left_anti").dropDuplicates(["update_id"])
@@ -102,19 +94,13 @@ def orphan_events(lines: DataFrame, updates: DataFrame) -> DataFrame:
 def current_order_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current status of every order line after the change feed.
 
-    The order lines are stored as a table under ``work_dir`` (a new folder
-    below the shared folder when not given), the feed is upserted into it,
-    and the current rows are read back from the merged table."""
-    root = work_dir or run_dir(spark, "tables/current_order_lines")
-    lines_path = f"{root}/order_lines_v0"
-    order_lines(spark, base_dir).write.mode("errorifexists").parquet(lines_path)
-    updates = read_table(spark, base_dir, STATUS_UPDATES)
-    merged = upsert_status(spark, lines_path, updates, f"{root}/order_lines_v1")
-    return merged.select(
-        F.col("line_index").cast("bigint").alias("line_index"),
-        "order_id", "sku", "status", "courier_status",
-        F.col("applied_update_id").cast("bigint").alias("applied_update_id"),
-    )
+    The feed is merged into the order-line table under ``work_dir`` (a new
+    folder below the shared folder when not given) and the current rows are
+    read from it; a second run on the same folder changes nothing."""
+    table = status_table(order_lines(spark, base_dir).select(*LINE_COLUMNS),
+                         work_dir or run_dir(spark, "tables/current_order_lines"))
+    upsert_status(table, read_table(spark, base_dir, STATUS_UPDATES))
+    return status_columns(table.read())
 
 
 def status_change_latency_of(lines: DataFrame, updates: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -154,6 +140,12 @@ def status_update_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_cancellation_rate_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """City cancellation rates on the statuses current after the feed."""
+    """City cancellation rates on the statuses current after the feed.
+
+    Baselines and candidates come from one pass over the merged lines, counted
+    before they meet, so the large join with the feed runs once."""
     lines = apply_updates(order_lines(spark, base_dir), read_table(spark, base_dir, STATUS_UPDATES))
-    return city_cancellation_rate_of(lines)
+    path = run_dir(spark, "tables/city-role-counts")
+    counts = city_role_counts(lines)
+    counts.write.parquet(path)
+    return city_rates_from_role_counts(spark.read.schema(counts.schema).parquet(path))
