@@ -7,6 +7,7 @@ shingle and window hashes need no Python object for each word.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ _LOWER[65:91] += 32
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
+_IS_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_IS_SIGN = np.isin(np.arange(256), list(string.punctuation.replace("'", "").replace("|", "").encode()))
+
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every range, one after another."""
@@ -82,6 +86,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
+def letters_and_signs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``words``, but also cut where an ASCII letter meets an ASCII sign.
+    Apostrophes and bars stay with their letters: they are parts of short forms
+    and of the names of special tokens."""
+    starts, ends, _ = words(data, offsets)
+    letter, sign = _IS_LETTER[data], _IS_SIGN[data]
+    cuts = np.flatnonzero((letter[1:] & sign[:-1]) | (sign[1:] & letter[:-1])) + 1
+    first = np.zeros(len(data) + 1, bool)
+    last = first.copy()
+    first[starts] = first[cuts] = last[ends] = last[cuts] = True
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last), np.diff(np.searchsorted(starts, offsets))
+
+
 def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces that cover each text: white space with the word after it.  A new
     piece begins at white space after an ASCII or two-byte letter or sign, so no run

@@ -13,11 +13,13 @@ length says which sequence and offset are its own.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +28,57 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesframe.llm.byte_words import ids_by_piece, words
+from salesframe.llm.byte_words import ids_by_piece, letters_and_signs
 from salesframe.llm.common import id_and_text, slices, staged, table, with_id
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 #: Bytes of text whose words are tokenised together.
 CHUNK_BYTES = 24 << 20
+#: Words of letters that are encoded in one call.
+WORDS_TOGETHER = 1024
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(vocabulary: str) -> Tokenizer:
+def _tokenizer(vocabulary: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and which of its ids end a word."""
     loaded = Tokenizer.from_str(vocabulary)
     loaded.no_truncation()
     loaded.no_padding()
-    return loaded
+    suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+    ends_word = np.zeros(max(loaded.get_vocab().values()) + 1, bool)
+    if suffix:
+        ends_word[[i for token, i in loaded.get_vocab().items() if token.endswith(suffix)]] = True
+    return loaded, ends_word
 
 
 def _library_ids(vocabulary: str):
+    """Encodes words, those of letters alone many at a time: each ends in an id
+    that only ends of words have.  Where the count differs, each goes alone."""
+
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in _tokenizer(vocabulary).encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.array([len(e) for e in encoded], np.int64)
-        ids = np.fromiter((i for e in encoded for i in e), np.int64, int(lengths.sum()))
-        return ids, np.cumsum(lengths) - lengths, lengths
+        tokenizer, ends_word = _tokenizer(vocabulary)
+        plain = [i for i, p in enumerate(pieces) if p.isalpha()]
+        alone = [i for i, p in enumerate(pieces) if not p.isalpha()]
+        groups = [plain[i : i + WORDS_TOGETHER] for i in range(0, len(plain), WORDS_TOGETHER)]
+        found, total = [np.zeros(0, np.int64)], 0
+        starts, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        joined = tokenizer.encode_batch_fast([" ".join([pieces[i] for i in g]) for g in groups], add_special_tokens=False)
+        for group, encoded in zip(groups, joined, strict=True):
+            ids = np.array(encoded.ids, np.int64)
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) != len(group):
+                alone += group
+                continue
+            lengths[group] = np.diff(ends, prepend=0)
+            starts[group] = total + ends - lengths[group]
+            found.append(ids)
+            total += len(ids)
+        each = [e.ids for e in tokenizer.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False)]
+        lengths[alone] = [len(ids) for ids in each]
+        starts[alone] = total + np.cumsum(lengths[alone]) - lengths[alone]
+        found.append(np.array(list(chain.from_iterable(each)), np.int64))
+        return np.concatenate(found), starts, lengths
 
     return encode
 
@@ -60,7 +90,7 @@ def _pieces(vocabulary: str, capacity: int):
 
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             rows: list[tuple] = []
-            texts = ids_by_piece([b.column("text") for b in held], words, _library_ids(vocabulary), fold_case=True)
+            texts = ids_by_piece([b.column("text") for b in held], letters_and_signs, _library_ids(vocabulary), fold_case=True)
             for row, ids in enumerate(texts):
                 ids = np.append(ids, SEPARATOR).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
