@@ -10,6 +10,7 @@ from salesframe.plans import (
     promo_spread,
     reference_sql,
     status_feed,
+    status_history,
     variety,
 )
 from tests.compare import assert_same_rows, duckdb_result
@@ -55,6 +56,7 @@ REPORTS = {
     "styles_bought_together": demand.styles_bought_together,
     "ship_state_repair": demand.ship_state_repair,
     "current_order_lines": status_feed.current_order_lines,
+    "order_status_history": status_history.order_status_history,
     "status_update_orphans": status_feed.status_update_orphans,
     "city_cancellation_rate_current": status_feed.city_cancellation_rate_current,
 }
