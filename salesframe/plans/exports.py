@@ -4,7 +4,9 @@ quarantine of lines that cannot be read."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesframe.session import run_dir
 from salesframe.sources import csv_text
 from salesframe.sources.tables import REPORT_TEXT_LINES, read_table
 
@@ -20,9 +22,17 @@ def csv_data_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def csv_named_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 23 export fields, typed, under the order-line column names."""
-    return csv_text.named_scan(text_lines(spark, base_dir))
+def csv_named_scan(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All 23 export fields, typed, under the order-line column names.
+
+    One pass over the text writes the typed rows to ``kind=good`` and the
+    malformed lines, with their reasons, to the quarantine ``kind=bad`` under
+    ``work_dir`` (a new folder below the shared folder when not given)."""
+    target = work_dir or run_dir(spark, "quarantine/csv_named_scan")
+    rows = csv_text.all_rows(text_lines(spark, base_dir))
+    rows.write.partitionBy("kind").parquet(target)
+    good = spark.read.schema(rows.schema).parquet(target).where(F.col("kind") == "good")
+    return good.drop("line", "reason", "kind")
 
 
 def csv_positional_scan(spark: SparkSession, base_dir: str) -> DataFrame:
