@@ -11,6 +11,10 @@ share a prefix in every tree with a chance of three in a million.
 Equal sets are collapsed before the forest, so exact copies cost one entry.
 Candidates are confirmed on the full sets: first each document's most similar
 one, then those that would still join two components.
+
+Where more documents share a least prefix than neighbours are looked at, all
+of them that are not joined by then are compared on the full sets, so a text
+with many variants that are less like each other finds every one.
 """
 
 from __future__ import annotations
@@ -30,11 +34,13 @@ from salesframe.llm.components import connected_components, tree_roots
 TREES = 24
 #: Hashes that candidates must share at least, and by which neighbours are sorted.
 LEAST_DEPTH, DEPTH = 4, 8
-#: Following documents in a tree's order that are looked at.
+#: Following documents in a tree's order that are looked at first.
 NEIGHBOURS = 3
 HASHES = TREES * LEAST_DEPTH
 #: Shingle sets, or pairs to compare, in a file.
 SETS_A_FILE = 20_000
+#: Shingles of a crowded region that are compared with as many others at once.
+BLOCK_SHINGLES = 1 << 19
 #: Standard deviations by which a candidate's estimate may miss the threshold.
 SLACK = 4
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,13 +129,16 @@ def _estimated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array((one == two).mean(1))], ["a", "b", "likeness"])
 
 
+def _places(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "signature").mapInArrow(_planted, "tree int, prefix long, rest long, node long")
+
+
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of ``nodes`` (node, signature) that the forest brings together
     and whose signatures do not rule the threshold out, with their likeness."""
     order = ["tree", "prefix", "rest", "node"]
-    planted = nodes.select("node", "signature").mapInArrow(_planted, "tree int, prefix long, rest long, node long")
     # the whole order is the partitioning key, so a crowded region spreads over tasks
-    sorted_trees = planted.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_trees = _places(nodes).repartitionByRange(*order).sortWithinPartitions(*order)
     pairs = sorted_trees.mapInArrow(_neighbours, "a long, b long").distinct()
     of = lambda side: nodes.select(F.col("node").alias(side), F.col("signature").alias(f"of_{side}"))
     estimated = pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_estimated, "a long, b long, likeness double")
@@ -159,6 +168,65 @@ def _linked(percent: int):
     return run
 
 
+def crowded(nodes: DataFrame) -> DataFrame:
+    """Documents of ``nodes`` (node, root, size, signature) that share a least
+    prefix with more than their neighbours, where not all have one root.
+
+    Those outside a region's largest component, the strays, have to meet all
+    others.  Both sides are cut into blocks, and each cell (i, j) holds one block
+    of strays, ``asked``, and one of all documents, ``met``.  A region that is
+    joined but for a few strays so costs little more than its own rows.
+    """
+    region = ["tree", "prefix"]
+    rows = _places(nodes).drop("rest").join(nodes.select("node", "root", "size"), "node")
+    parts = rows.groupBy(*region, "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    whole = parts.groupBy(*region).agg(
+        F.sum("n").alias("n"), F.sum("size").alias("all"), F.max("size").alias("most"), F.max_by("root", F.struct("size", "root")).alias("main")
+    )
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
+    whole = whole.where((F.col("n") > NEIGHBOURS + 1) & (F.col("all") > F.col("most"))).select(
+        *region, "main", blocks(F.col("all") - F.col("most")).alias("n_i"), blocks(F.col("all")).alias("n_j")
+    )
+    rows = rows.join(whole, region).withColumn("stray", F.col("root") != F.col("main"))
+    rows = rows.withColumn("own_i", F.pmod(F.hash("node"), "n_i")).withColumn("own_j", F.pmod(F.hash("node"), "n_j"))
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    met = F.transform(F.sequence(F.lit(0), F.col("n_i") - 1), lambda i: cell(i, F.col("own_j")))
+    asked = F.transform(F.sequence(F.lit(0), F.col("n_j") - 1), lambda j: cell(F.col("own_i"), j))
+    cells = F.when(F.col("stray"), F.array_union(met, asked)).otherwise(met)
+    return rows.withColumn("cell", F.explode(cells)).select(
+        *region, "cell.i", "cell.j", "node", "root",
+        (F.col("stray") & (F.col("cell.i") == F.col("own_i"))).alias("asked"), (F.col("cell.j") == F.col("own_j")).alias("met"),
+    )
+
+
+def _joining(percent: int):
+    """Links between the roots in a cell, as few as join all that belong together."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        root, asked, met = (rows[n].to_numpy() for n in ("root", "asked", "met"))
+        group, own, links = root.copy(), np.zeros(len(values), np.int32), []
+        for i in np.flatnonzero(asked):
+            others = met & (group != group[i])
+            if not others.any():
+                continue
+            shingles = flat[starts[i] : starts[i] + sizes[i]]
+            own[shingles] = 1
+            shared = np.add.reduceat(own[flat], starts).astype(np.int64)
+            own[shingles] = 0
+            near = np.flatnonzero(others & (100 * shared >= percent * (sizes + sizes[i] - shared)))
+            joined, first = np.unique(group[near], return_index=True)
+            links += [(root[i], root[j]) for j in near[first]]
+            group[np.isin(group, joined)] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words_each``-word shingles overlap by
     ``percent`` of their union or more, directly or through others.  A-Z are
@@ -173,16 +241,20 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     docs = id_and_text(docs)
     fields = "n_shingles long, content binary, signature binary"
     described = staged(docs.mapInArrow(_describe(words_each), with_id(docs, fields)), "shingle-signatures")
-    nodes = described.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
+    nodes = described.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size"))
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-nodes", described.count())
     pairs = staged(candidates(nodes, percent / 100), "near-candidates")
     n_pairs = pairs.count()
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "content", "first_id")
-    texts = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_sets(words_each), "content binary, shingles binary").dropDuplicates(["content"])
-    sets = staged(sets.join(wanted, "content").select("node", "shingles"), "shingle-sets", 2 * n_pairs, SETS_A_FILE)
+    def sets_of(some: DataFrame, most: int) -> DataFrame:
+        wanted = nodes.join(some.select("node").distinct(), "node").select("node", "content", "first_id")
+        texts = docs.join(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        # a text may have no id at all
+        texts = texts.unionByName(docs.where(F.col("doc_id").isNull())).select("text")
+        found = texts.mapInArrow(_sets(words_each), "content binary, shingles binary").dropDuplicates(["content"])
+        return staged(found.join(wanted, "content").select("node", "shingles"), "shingle-sets", most, SETS_A_FILE)
+
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), 2 * n_pairs)
 
     def confirmed(some: DataFrame) -> DataFrame:
         of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
@@ -200,7 +272,15 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     joined = connected_components(links).select(F.col("node").alias("tree"), F.col("root").alias("low"))
     trees = nodes.select("content", "node", "first_id").join(roots, "node", "left").withColumn("tree", F.coalesce("root", "node"))
 
-    members = trees.drop("root").join(joined, "tree", "left").withColumn("root", F.coalesce("low", "tree"))
+    members = trees.drop("root").join(joined, "tree", "left").withColumn("root", F.coalesce("low", "tree")).drop("tree", "low")
+    members = staged(members, "near-members")
+    left = staged(crowded(members.select("node", "root").join(nodes, "node")), "crowded-regions")
+    n_left = left.count()
+    if n_left:
+        cells = left.join(sets_of(left, n_left), "node").groupBy("tree", "prefix", "i", "j")
+        joined = connected_components(staged(cells.applyInArrow(_joining(percent), "a long, b long"), "near-links"))
+        joined = joined.select(F.col("node").alias("root"), F.col("root").alias("low"))
+        members = members.join(joined, "root", "left").withColumn("root", F.coalesce("low", "root"))
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, "root").select("content", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
