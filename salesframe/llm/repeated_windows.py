@@ -32,7 +32,7 @@ WINDOW = 100
 DIGIT = 20
 #: Suffixes in a row at most.
 LONGEST_RUN = 256
-#: Runs with one digit in one task from which on the digit gets another pass.
+#: Runs with one digit in the whole corpus from which on the digit gets another pass.
 FREQUENT = 1000
 #: Bytes of runs whose windows are compared together.
 COMPARED_BYTES = 4 << 20
@@ -77,7 +77,7 @@ def _runs(shared, window: int):
     """Runs of neighbouring windows with one digit that occurs more than once."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice, hot = shared.value
+        twice, often = shared.value
         for batch in slices(batches, 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
             starts, digit, _ = _first_digits(data, offsets, window)
@@ -100,7 +100,7 @@ def _runs(shared, window: int):
             yield pa.record_batch(
                 [
                     batch.column("doc_id").take(pa.array(of)), pa.array([marks[i] for i in of.tolist()], pa.binary()),
-                    pa.array(begin - offsets[of]), pa.array(digit[first].view(np.int64)), pa.array(np.isin(digit[first], hot)),
+                    pa.array(begin - offsets[of]), pa.array(digit[first].view(np.int64)), pa.array(passes(often, digit[first]) if len(often) else np.zeros(len(first), bool)),
                     pa.array([raw[a : a + n] for a, n in zip(begin.tolist(), (count + window - 1).tolist(), strict=True)], pa.binary()),
                 ],
                 ["doc_id", "mark", "start", "digit", "frequent", "bytes"],
