@@ -8,8 +8,9 @@ last one returns the packed sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.llm.block_naming import exact_duplicates
@@ -20,9 +21,17 @@ from salesframe.llm.passage_attention import good_documents
 from salesframe.llm.secret_ownership import mask_secrets
 
 
-def _kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that stay, each once."""
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], with_id_first: Column) -> DataFrame:
+    """The documents that ``judge`` keeps, each once.
+
+    It sees ids made of doc_id and the text's hash.  So every text is judged for
+    itself, also if several share a doc_id or have none.  ``with_id_first`` sorts
+    the ids so that a document without doc_id stays only if its group has no other.
+    """
+    text = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    own = F.struct(with_id_first.alias("order"), F.col("doc_id"), text.alias("text"))
+    kept = judge(docs.select(own.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_own")).distinct()
+    return docs.withColumn("_own", own).join(kept, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns)
 
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +41,12 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the one with the largest doc_id stays."""
-    return _kept(docs, exact_duplicates(docs))
+    return _kept(docs, exact_duplicates, F.col("doc_id").isNotNull())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, the one with the smallest doc_id stays."""
-    return _kept(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates, F.col("doc_id").isNull())
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
