@@ -64,5 +64,9 @@ def exact_variance_key(n: Column, s1: Column, s2: Column) -> Column:
 
 def variance_from_units(n: Column, s1: Column, s2: Column) -> Column:
     """Population variance in squared currency, NULL without amounts."""
-    value = _then(_variance(n, s1, s2), lambda t: t["whole"].cast("double") + t["rest"].cast("double") / t["square"].cast("double"))
-    return F.when(n > 0, value / F.lit(float(UNITS) ** 2))
+    # n * s2 is at least s1 * s1, so both fit in 38 digits below this bound
+    fits = n.cast("double") * s2.cast("double") < F.lit(1e37)
+    count = n.cast("double")
+    direct = (n.cast(_DEC) * s2.cast(_DEC) - s1.cast(_DEC) * s1.cast(_DEC)).cast("double") / (count * count)
+    large = _then(_variance(n, s1, s2), lambda t: t["whole"].cast("double") + t["rest"].cast("double") / t["square"].cast("double"))
+    return F.when(n > 0, F.when(fits, direct).otherwise(large) / F.lit(float(UNITS) ** 2))

@@ -10,9 +10,9 @@ over the preceding days.  High-volume states (more bought lines than
 2. derive each state's width from the same aggregate (lines with an
    unreadable date count toward the threshold but feed no window);
 3. spread each daily row over the window dates it feeds and re-aggregate;
-4. per (state, window date) take the minimum of a struct that encodes the
-   tie-breaks: most quantity, then lowest exact amount variance, then size
-   chart order, then size text.
+4. per (state, window date) keep the sizes with the most quantity; where
+   several tie, the lowest exact amount variance decides, then size chart
+   order, then size text.
 """
 
 from __future__ import annotations
@@ -130,13 +130,15 @@ def trailing_window_size_moments_of(lines: DataFrame, threshold: int = THRESHOLD
     )
 
 
-def _best_size_order(df: DataFrame):
-    return [
-        -F.col("qty_sum"),
-        exact_variance_key(F.col("lines"), F.col("c1"), F.col("c2")),
-        size_rank(F.col("size")),
-        F.col("size"),
-    ]
+def _best_sizes(per_size: DataFrame, group: list[str]) -> DataFrame:
+    """The best size of each group, from quantity and amount moments per size.
+    The exact variance is computed only where sizes tie on quantity."""
+    own = Window.partitionBy(*group)
+    most = per_size.withColumn("place", F.rank().over(own.orderBy(F.desc("qty_sum")))).where("place = 1")
+    tied = F.count(F.lit(1)).over(own) > 1
+    most = most.withColumn("tied", tied)
+    variance = F.when(F.col("tied"), exact_variance_key(F.col("lines"), F.col("c1"), F.col("c2")))
+    return pick_min_by(most, group, [variance, size_rank(F.col("size")), F.col("size")], ["size", "qty_sum"])
 
 
 def best_size_by_window_of(lines: DataFrame, threshold: int = THRESHOLD,
@@ -148,8 +150,7 @@ def best_size_from_daily(daily: DataFrame, threshold: int = THRESHOLD,
                          short: int = SHORT_WIDTH, long: int = LONG_WIDTH) -> DataFrame:
     """The best-size report from per-day sums with exact amount moments."""
     t = trailing_from_daily(daily, threshold, short, long)
-    best = pick_min_by(t, ["state", "window_date"], _best_size_order(t), ["size"])
-    return best.select("state", "window_date", F.col("size").alias("best_size"))
+    return _best_sizes(t, ["state", "window_date"]).select("state", "window_date", F.col("size").alias("best_size"))
 
 
 def best_size_changes_of(report: DataFrame) -> DataFrame:
@@ -232,8 +233,7 @@ def best_size_by_state_of(lines: DataFrame) -> DataFrame:
         F.sum(units).alias("c1"),
         F.sum(units_sq(units)).alias("c2"),
     )
-    best = pick_min_by(per_size, ["state"], _best_size_order(per_size), ["size", "qty_sum"])
-    return best.select("state", F.col("size").alias("best_size"), "qty_sum")
+    return _best_sizes(per_size, ["state"]).select("state", F.col("size").alias("best_size"), "qty_sum")
 
 
 def median_qty_by_state_of(lines: DataFrame) -> DataFrame:
