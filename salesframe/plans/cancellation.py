@@ -177,11 +177,11 @@ def cancelled_pct_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_role_counts(lines: DataFrame, min_promos: int = MIN_PROMOS, needle: str = NEEDLE) -> DataFrame:
-    """Line counts per (role, ship_state, ship_city, amount, cancelled).
+    """Line counts and amount totals per (role, ship_state, ship_city, amount, cancelled).
 
-    Role ``base`` counts the merchant-shipped lines behind a state's
-    baseline (city and status dropped), role ``cand`` the promoted Standard
-    candidates.  The counts are additive, so they can be kept up to date as
+    Role ``base`` sums up the merchant-shipped lines behind a state's
+    baseline in one row (city, status and single amounts dropped), role
+    ``cand`` the promoted Standard candidates.  The counts are additive, so they can be kept up to date as
     lines arrive, and :func:`city_rates_from_role_counts` re-judges every
     candidate against the baseline of the moment."""
     amount = real_amount(F.col("amount"))
@@ -193,22 +193,21 @@ def city_role_counts(lines: DataFrame, min_promos: int = MIN_PROMOS, needle: str
     )
     cancelled = F.coalesce(F.col("status") == "Cancelled", F.lit(False))
     base = F.struct(F.lit("base").alias("role"), F.lit(None).cast("string").alias("ship_city"),
-                    F.lit(False).alias("cancelled"))
+                    F.lit(None).cast("double").alias("amount"), F.lit(False).alias("cancelled"))
     cand = F.struct(F.lit("cand").alias("role"), F.col("ship_city").alias("ship_city"),
-                    cancelled.alias("cancelled"))
+                    amount.alias("amount"), cancelled.alias("cancelled"))
     roles = F.filter(F.array(F.when(is_base, base), F.when(is_cand, cand)), lambda r: r.isNotNull())
-    exploded = lines.select("ship_state", amount.alias("amount"), F.explode(roles).alias("r"))
+    exploded = lines.select("ship_state", amount.cast(_MONEY).alias("money"), F.explode(roles).alias("r"))
     return exploded.groupBy(
         F.col("r.role").alias("role"), "ship_state", F.col("r.ship_city").alias("ship_city"),
-        "amount", F.col("r.cancelled").alias("cancelled"),
-    ).agg(F.count(F.lit(1)).alias("n"))
+        F.col("r.amount").alias("amount"), F.col("r.cancelled").alias("cancelled"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("money").alias("amount_sum"))
 
 
 def city_rates_from_role_counts(counts: DataFrame) -> DataFrame:
     """City cancellation rates from :func:`city_role_counts`."""
-    base = counts.where((F.col("role") == "base") & F.col("ship_state").isNotNull()).groupBy("ship_state").agg(
-        F.sum("n").alias("lines"),
-        F.sum(F.col("amount").cast(_MONEY) * F.col("n").cast("decimal(20,0)")).alias("amount_dec_sum"),
+    base = counts.where((F.col("role") == "base") & F.col("ship_state").isNotNull()).select(
+        "ship_state", F.col("n").alias("lines"), F.col("amount_sum").alias("amount_dec_sum")
     )
     cand = counts.where(F.col("role") == "cand")
     joined = cand.join(base, "ship_state")

@@ -78,7 +78,7 @@ def promotion_funding_mix_of(lines: DataFrame, needle: str = NEEDLE) -> DataFram
     return keyed.groupBy("month", "platform_tokens", "seller_tokens").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("amount").alias("amounts"),
-        F.sum(F.col("amount").cast("decimal(38,2)")).cast("double").alias("amount_sum"),
+        F.sum(F.col("amount").cast("decimal(38,4)")).cast("double").alias("amount_sum"),
     )
 
 

@@ -11,6 +11,6 @@ WITH t AS (
 )
 SELECT month(d) AS month, all_tokens - seller_tokens AS platform_tokens, seller_tokens,
        count(*) AS lines, count(amount) AS amounts,
-       CAST(sum(CAST(amount AS DECIMAL(38, 2))) AS DOUBLE) AS amount_sum
+       CAST(sum(CAST(amount AS DECIMAL(38, 4))) AS DOUBLE) AS amount_sum
 FROM t
 GROUP BY month(d), all_tokens - seller_tokens, seller_tokens
