@@ -7,6 +7,7 @@ shingle and window hashes need no Python object for each word.
 
 from __future__ import annotations
 
+import hashlib
 import string
 from collections.abc import Callable, Iterator
 
@@ -113,10 +114,35 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, np.append(starts[1:], len(data)), np.diff(np.searchsorted(starts, offsets))
 
 
-def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of one holder of each distinct hash, and each hash's number."""
-    _, holders, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-    return holders, numbers
+def numbered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """A number for each of the byte ranges, which follow one another without
+    overlap, and the contents that the numbers stand for.  Equal numbers mean equal bytes."""
+    edges = np.stack([starts, ends], 1).ravel().astype(np.int64)
+    if not len(edges):
+        return np.zeros(0, np.int64), pa.array([], pa.large_binary())
+    # the gaps between ranges are numbered with them
+    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    found = pieces.dictionary_encode()
+    return found.indices.to_numpy()[::2].astype(np.int64), found.dictionary
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+#: Bytes of a word up to which a range hash tells all patterns apart well.
+_LONG_WORD = 64
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words, A-Z in lower case.  Sums of powers cannot tell some
+    regular patterns of a thousand letters apart, so long words get a digest."""
+    found = RangeHasher(data, fold_case=True)(starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_WORD).tolist():
+        digest = hashlib.blake2b(lowered(data[starts[i] : ends[i]]).tobytes(), digest_size=8).digest()
+        found[i] = np.frombuffer(digest, np.uint64)[0]
+    return found
 
 
 def ids_by_piece(
@@ -131,24 +157,17 @@ def ids_by_piece(
     ``encode`` returns all ids of a list of pieces, and where those of each
     piece start and how many they are.
     """
-    hashes, spelled, counts = [], {}, []
+    spelled: dict[bytes, int] = {}
+    pieces, counts = [], []
     for column in columns:
         data, offsets = text_bytes(column)
         starts, ends, each = split(data, offsets)
-        found = RangeHasher(data, fold_case)(starts, ends)
-        holders, _ = distinct(found)
-        raw = data.tobytes()
-        for h, s, e in zip(found[holders].tolist(), starts[holders].tolist(), ends[holders].tolist(), strict=True):
-            if h not in spelled:
-                spelled[h] = raw[s:e].decode()
-        hashes.append(found)
+        own, contents = numbered(lowered(data) if fold_case else data, starts, ends)
+        shared = np.fromiter((spelled.setdefault(c, len(spelled)) for c in contents.to_pylist()), np.int64, len(contents))
+        pieces.append(shared[own])
         counts.append(each)
-    keys = np.fromiter(spelled, np.uint64, len(spelled))
-    ids, starts, lengths = encode(list(spelled.values()))
-    order = np.argsort(keys)
-    keys = keys[order]
-    for found, each in zip(hashes, counts, strict=True):
-        piece = order[np.searchsorted(keys, found)] if len(keys) else found.astype(np.int64)
+    ids, starts, lengths = encode([c.decode() for c in spelled])
+    for piece, each in zip(pieces, counts, strict=True):
         done = 0
         for n in each.tolist():
             own = piece[done : done + n]

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm.byte_words import RangeHasher, mixed, text_bytes, words
+from salesframe.llm.byte_words import mixed, text_bytes, word_hashes, words
 from salesframe.llm.common import id_and_text, slices, staged, table, with_id
 from salesframe.llm.components import connected_components, tree_roots
 
@@ -51,7 +51,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     text of fewer words is one shingle; one without words has none."""
     data, offsets = text_bytes(column)
     starts, ends, each = words(data, offsets)
-    word = RangeHasher(data, fold_case=True)(starts, ends)
+    word = word_hashes(data, starts, ends)
     found, done = [], 0
     for n in each.tolist():
         own = word[done : done + n]
