@@ -162,7 +162,9 @@ def ids_by_piece(
     for column in columns:
         data, offsets = text_bytes(column)
         starts, ends, each = split(data, offsets)
-        own, contents = numbered(lowered(data) if fold_case else data, starts, ends)
+        # names of special tokens count only as they are written
+        fold = fold_case and b"<|" not in data.tobytes()
+        own, contents = numbered(lowered(data) if fold else data, starts, ends)
         shared = np.fromiter((spelled.setdefault(c, len(spelled)) for c in contents.to_pylist()), np.int64, len(contents))
         pieces.append(shared[own])
         counts.append(each)
