@@ -73,10 +73,11 @@ class RangeHasher:
         return mixed(found + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each maximal run without ASCII white space, none of
-    which crosses a text's end, and the number of words of each text."""
-    solid = ~IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each maximal run without ASCII white space, or without
+    the bytes that ``is_gap`` marks, none of which crosses a text's end, and the
+    number of words of each text."""
+    solid = ~is_gap[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
