@@ -41,6 +41,14 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), purpose, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, and safe
+    from lost executors."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as one file to the shared folder and read back, for small
     join sides: Spark then plans with their real size."""
