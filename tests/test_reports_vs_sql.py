@@ -7,10 +7,13 @@ from salesframe.plans import (
     cancellation,
     catalog,
     demand,
+    known_status,
     promo_spread,
+    promotion_sets,
     reference_sql,
     status_feed,
     status_history,
+    stockouts,
     variety,
 )
 from tests.compare import assert_same_rows, duckdb_result
@@ -55,6 +58,11 @@ REPORTS = {
     "sales_summary_with_subtotals": demand.sales_summary_with_subtotals,
     "styles_bought_together": demand.styles_bought_together,
     "ship_state_repair": demand.ship_state_repair,
+    "promotion_combinations": promotion_sets.promotion_combinations,
+    "suspected_stockouts": stockouts.suspected_stockouts,
+    "style_cancellation_at_order": known_status.style_cancellation_at_order,
+    "sales_restatement": known_status.sales_restatement,
+    "sent_after_cancellation": known_status.sent_after_cancellation,
     "current_order_lines": status_feed.current_order_lines,
     "order_status_history": status_history.order_status_history,
     "status_update_orphans": status_feed.status_update_orphans,
