@@ -2,14 +2,21 @@
 
 Only the first WINDOW bytes of a suffix matter: groups of suffixes that are
 equal to that depth are exactly the repeated windows.  The sort goes from the
-most significant digit on and drops a suffix as soon as it is alone.
-
-The first digit of a suffix is the smallest hash of the short strings within
-its window.  Neighbouring suffixes mostly share it, so a run of them travels as
-one row with its text.  A filter over the corpus drops the runs whose digit
-occurs once.  The others meet by digit and are told apart by their whole windows
-within the task.  Digits so frequent that they would crowd a task get more
-passes: equal runs are reduced to the first, and then each window goes its own way.
+most significant digit on, and what is alone after a pass is dropped.
+
+1. The first digit of a suffix is the smallest hash of the short strings within
+   its window.  Neighbouring suffixes mostly share it, so a run of them travels
+   as one row: its digit, a digest of its content and its place, but no text.
+   A filter over the corpus drops the digits that occur once.  Of equal runs all
+   but the first are repeated.  A run is still open if others share its digit and
+   differ from it.
+2. Open runs get their text.  Windows that occur once in it are dropped, and what
+   is left of a run is compared like the runs before.
+3. The windows of what is still open are compared one by one.
+
+Each digit is compared within one task, row by row in order, so memory does not
+grow with it.  Digits with a large share of the corpus are reduced before the
+shuffle and spread by content.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesframe.llm.byte_words import RangeHasher, ranges, text_bytes
 from salesframe.llm.common import id_and_text, slices, staged, table, with_id
@@ -32,10 +40,14 @@ WINDOW = 100
 DIGIT = 20
 #: Suffixes in a row at most.
 LONGEST_RUN = 256
-#: Runs with one digit in the whole corpus from which on the digit gets another pass.
-FREQUENT = 1000
-#: Bytes of runs whose windows are compared together.
-COMPARED_BYTES = 4 << 20
+#: Runs with one digit in the whole corpus from which on it is spread by content.
+FREQUENT = 20_000
+#: A place is a text's mark above this many bits and a byte's number in them.
+_START_BITS = 31
+#: Columns of a run.  A ``loop`` has its digit at several places and so may repeat itself.
+_ROW = "place long, digit long, content long, count long, frequent boolean, loop boolean, text binary"
+#: What a row needs to be compared: digit, content and place in the corpus.
+_ORDER = ["digit", "content", "doc_id", "place"]
 
 
 def _first_digits(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,8 +81,30 @@ def _digits_of(window: int):
     return run
 
 
-def _mark(text: bytes) -> bytes:
-    return hashlib.sha256(text).digest()[:8]
+def _windows_of(window: int):
+    """The hashes of all windows in runs that are given with their text."""
+
+    def run(texts: pa.Array) -> np.ndarray:
+        data, offsets = text_bytes(texts)
+        starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
+        return RangeHasher(data)(starts, starts + window)
+
+    return run
+
+
+def _digests(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    found = b"".join([hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+    return pa.array(np.frombuffer(found, np.int64))
+
+
+def _mark(text: bytes) -> int:
+    """Tells texts that share an id apart."""
+    return int.from_bytes(hashlib.sha256(text).digest()[:4], "little")
+
+
+def _rows(doc_id: pa.Array, place: np.ndarray, digit: np.ndarray, content: pa.Array, count: np.ndarray, frequent: np.ndarray, loop: np.ndarray, text: list | None = None) -> pa.RecordBatch:
+    columns = [doc_id, pa.array(place), pa.array(digit), content, pa.array(count), pa.array(frequent, pa.bool_()), pa.array(loop, pa.bool_())]
+    return pa.record_batch([*columns, pa.array(text, pa.binary()) if text else pa.nulls(len(place), pa.binary())], ["doc_id", "place", "digit", "content", "count", "frequent", "loop", "text"])
 
 
 def _runs(shared, window: int):
@@ -80,14 +114,13 @@ def _runs(shared, window: int):
         twice, often = shared.value
         for batch in slices(batches, 1 << 20):
             data, offsets = text_bytes(batch.column("text"))
-            starts, digit, _ = _first_digits(data, offsets, window)
+            starts, digit, at = _first_digits(data, offsets, window)
             if not len(starts):
                 continue
-            new = np.ones(len(starts), bool)
-            new[1:] = (digit[1:] != digit[:-1]) | (np.diff(starts) != 1)
             # a text may end where the next begins
             row = np.searchsorted(offsets, starts, "right") - 1
-            new[1:] |= row[1:] != row[:-1]
+            new = np.ones(len(starts), bool)
+            new[1:] = (digit[1:] != digit[:-1]) | (row[1:] != row[:-1])
             first = np.flatnonzero(new)
             within = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
             first = np.flatnonzero(within % LONGEST_RUN == 0)
@@ -95,83 +128,109 @@ def _runs(shared, window: int):
             kept = passes(twice, digit[first])
             first, count = first[kept], count[kept]
             raw = data.tobytes()
-            marks = [_mark(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+            marks = np.array([_mark(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], np.int64)
             begin, of = starts[first], row[first]
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id").take(pa.array(of)), pa.array([marks[i] for i in of.tolist()], pa.binary()),
-                    pa.array(begin - offsets[of]), pa.array(digit[first].view(np.int64)), pa.array(passes(often, digit[first]) if len(often) else np.zeros(len(first), bool)),
-                    pa.array([raw[a : a + n] for a, n in zip(begin.tolist(), (count + window - 1).tolist(), strict=True)], pa.binary()),
-                ],
-                ["doc_id", "mark", "start", "digit", "frequent", "bytes"],
-            )
+            frequent = passes(often, digit[first]) if len(often) else np.zeros(len(first), bool)
+            place = marks[of] << _START_BITS | (begin - offsets[of])
+            yield _rows(batch.column("doc_id").take(pa.array(of)), place, digit[first].view(np.int64), _digests(raw, begin, begin + count + window - 1), count, frequent, at[first] != at[first + count - 1])
 
     return run
 
 
-def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every window in the runs: its run, its place there and its hash."""
-    data, offsets = text_bytes(batch.column("bytes"))
-    each = np.diff(offsets) - window + 1
-    starts = ranges(offsets[:-1], each)
-    run = np.repeat(np.arange(len(each)), each)
-    return run, starts - offsets[:-1][run], RangeHasher(data)(starts, starts + window)
-
-
-def _later_ones(window: int):
-    """Windows that an earlier one equals, as ranges of starts.  The runs come
-    sorted by digit and then by their place in the corpus."""
-
-    def compared(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by _ORDER, those that equal an earlier one (``again``), and
+    the first ones of contents that are not alone in their digit or may repeat themselves."""
+
+    def found(rows: pa.RecordBatch, at: np.ndarray, again: bool) -> pa.RecordBatch:
+        own = rows.take(pa.array(at))
+        if again:
+            own = own.set_column(own.schema.get_field_index("text"), "text", pa.nulls(len(at), pa.binary()))
+        return own.append_column("again", pa.array(np.full(len(at), again)))
+
+    held, shared = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        digit, content = (rows.column(c).to_numpy() for c in ("digit", "content"))
+        new = np.ones(len(digit), bool)
+        new[1:] = (digit[1:] != digit[:-1]) | (content[1:] != content[:-1])
+        first = np.flatnonzero(new)
+        of = pa.array(np.repeat(first, np.diff(np.append(first, len(digit)))))
         # a row that is there twice is not earlier than itself
-        own = [batch.column(n) for n in ("doc_id", "mark", "start", "digit")]
-        again = [pc.equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in own]
-        batch = batch.filter(pa.array(np.concatenate([[True], ~np.logical_and.reduce(again)])))
-        run, place, found = _windows(batch, window)
-        _, first = np.unique(found, return_index=True)
-        later = np.ones(len(found), bool)
-        later[first] = False
-        at = np.flatnonzero(later)
-        begins = np.ones(len(at), bool)
-        begins[1:] = (np.diff(at) != 1) | (np.diff(run[at]) != 0)
-        cut = np.flatnonzero(begins)
-        at, count = at[cut], np.diff(np.append(cut, len(at)))
-        own = pa.array(run[at])
-        return pa.record_batch(
-            [batch.column("doc_id").take(own), batch.column("mark").take(own), pa.array(batch.column("start").to_numpy()[run[at]] + place[at]), pa.array(count)],
-            ["doc_id", "mark", "start", "count"],
-        )
+        own = [pc.equal(rows.column(c), rows.column(c).take(of)).to_numpy(zero_copy_only=False) for c in ("doc_id", "place")]
+        yield found(rows, np.flatnonzero(~(own[0] & own[1])), True)
+        alike = digit[first[1:]] == digit[first[:-1]]
+        before = np.append(shared, alike)
+        # the last content may go on in the next batch
+        before |= rows.column("loop").to_numpy(zero_copy_only=False)[first]
+        yield found(rows, first[:-1][before[:-1] | alike], False)
+        held, shared = rows.slice(first[-1], 1), bool(before[-1])
+    if shared:
+        yield found(held, np.zeros(1, np.int64), False)
+
+
+def _compared(rows: DataFrame, frequent: bool) -> DataFrame:
+    """``rows`` that are repeated (``again``) or still open, written once."""
+    own = T.StructType([*rows.schema, T.StructField("again", T.BooleanType())])
+    few = rows.where(~F.col("frequent")) if frequent else rows
+    found = few.repartition("digit").sortWithinPartitions(*_ORDER).mapInArrow(_settled, own)
+    if frequent:
+        many = staged(rows.where("frequent"), "frequent-runs")
+        place = F.struct("doc_id", "place")
+        first = many.groupBy("digit", "content").agg(F.min(place).alias("first"))
+        many = many.join(first, ["digit", "content"]).withColumn("again", place != F.col("first"))
+        found = found.unionByName(many.select(*own.names))
+    return staged(found, "compared-runs")
+
+
+def _with_text(window: int):
+    """The text of the runs in the list ``open`` of each document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
         for batch in slices(batches):
-            held.append(batch)
-            if sum(b.nbytes for b in held) >= COMPARED_BYTES:
-                whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                digit = whole.column("digit").to_numpy()
-                # the last digit may go on in the next batch
-                end = int(np.searchsorted(digit, digit[-1]))
-                if end:
-                    yield compared(whole.slice(0, end))
-                held = [whole.slice(end)]
-        if any(b.num_rows for b in held):
-            yield compared(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+            of, rows = [], []
+            for i, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("open").to_pylist(), strict=True)):
+                raw = text.encode()
+                mark = _mark(raw)
+                for r in runs:
+                    start = r["place"] & ((1 << _START_BITS) - 1)
+                    if r["place"] >> _START_BITS == mark:
+                        of.append(i)
+                        rows.append((r["place"], r["digit"], r["count"], r["frequent"], r["loop"], raw[start : start + r["count"] + window - 1]))
+            place, digit, count, frequent, loop, text = zip(*rows, strict=True) if rows else [()] * 6
+            yield _rows(
+                batch.column("doc_id").take(pa.array(of, pa.int64())), np.array(place, np.int64), np.array(digit, np.int64),
+                pa.array(np.zeros(len(of), np.int64)), np.array(count, np.int64), np.array(frequent, bool), np.array(loop, bool), list(text),
+            )
 
     return run
 
 
-def _each_window(window: int):
+def _parts(shared, window: int):
+    """What is left of each run without its windows that occur once.  Without a
+    filter, every single window."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 19):
-            own, place, found = _windows(batch, window)
-            take = pa.array(own)
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id").take(take), batch.column("mark").take(take), pa.array(batch.column("start").to_numpy()[own] + place),
-                    batch.column("digit").take(take), pa.array(found.view(np.int64)),
-                ],
-                ["doc_id", "mark", "start", "digit", "content"],
-            )
+            data, offsets = text_bytes(batch.column("text"))
+            each = np.diff(offsets) - window + 1
+            starts = ranges(offsets[:-1], each)
+            of = np.repeat(np.arange(len(each)), each)
+            if shared is not None:
+                kept = passes(shared.value, RangeHasher(data)(starts, starts + window))
+                starts, of = starts[kept], of[kept]
+            new = np.ones(len(starts), bool)
+            if shared is not None:
+                new[1:] = (np.diff(starts) != 1) | (of[1:] != of[:-1])
+            first = np.flatnonzero(new)
+            count = np.diff(np.append(first, len(starts)))
+            begin, of, raw = starts[first], of[first], data.tobytes()
+            take, ends = pa.array(of), begin + count + window - 1
+            text = None if shared is None else [raw[a:b] for a, b in zip(begin.tolist(), ends.tolist(), strict=True)]
+            place = batch.column("place").to_numpy()[of] + begin - offsets[of]
+            frequent, loop = (batch.column(c).to_numpy(zero_copy_only=False)[of] for c in ("frequent", "loop"))
+            yield _rows(batch.column("doc_id").take(take), place, batch.column("digit").to_numpy()[of], _digests(raw, begin, ends), count, frequent, loop, text)
 
     return run
 
@@ -180,14 +239,17 @@ def _without_repeats(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sizes, removed, spans, kept = [], [], [], []
-            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist(), strict=True):
+            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats"), strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
-                own = _mark(data.tobytes()) if repeats else b""
-                found = np.array([(r["start"], r["count"]) for r in repeats or [] if r["mark"] == own], np.int64).reshape(-1, 2)
-                edges = np.zeros(len(data) + 1, np.int64)
-                np.add.at(edges, found[:, 0], 1)
-                np.add.at(edges, found.sum(1) + window - 1, -1)
-                gone = np.cumsum(edges)[:-1] > 0
+                gone = np.zeros(len(data), bool)
+                if repeats.is_valid:
+                    place, count = (repeats.values.field(c).to_numpy() for c in ("place", "count"))
+                    own = place >> _START_BITS == _mark(data.tobytes())
+                    start = place[own] & ((1 << _START_BITS) - 1)
+                    edges = np.zeros(len(data) + 1, np.int64)
+                    np.add.at(edges, start, 1)
+                    np.add.at(edges, start + count[own] + window - 1, -1)
+                    gone = np.cumsum(edges)[:-1] > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
                 spans.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
@@ -208,31 +270,27 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stretches) and kept (the remaining bytes, which may split a character).
     Null and short texts have nothing to remove.  Repeated equal rows are one
     document; rows without an id keep all they have and take nothing from others.
+    Long texts are read whole, and an empty table gives an empty result.
     """
     docs = id_and_text(docs)
+    context = docs.sparkSession.sparkContext
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = docs.sparkSession.sparkContext.broadcast(twice_seen(docs, _digits_of(window), size * 2 // (window - DIGIT), FREQUENT))
-    place = ["doc_id", "mark", "start"]
-    runs = docs.where(F.col("doc_id").isNotNull()).mapInArrow(
-        _runs(shared, window), with_id(docs, "mark binary, start long, digit long, frequent boolean, bytes binary")
-    )
-    ranged = with_id(docs, "mark binary, start long, count long")
-    few = runs.where(~F.col("frequent")).repartition("digit").sortWithinPartitions("digit", *place)
-    repeats = few.mapInArrow(_later_ones(window), ranged)
-    if len(shared.value[1]):
-        # of equal runs only the first has windows that may be new
-        many = staged(runs.where("frequent").withColumn("whole", F.xxhash64("bytes")), "frequent-runs")
-        first = many.groupBy("digit", "whole").agg(F.min(F.struct(*place)).alias("first"))
-        many = many.join(first, ["digit", "whole"]).withColumn("copy", F.struct(*place) != F.col("first"))
-        copies = many.where("copy").select(*place, (F.octet_length("bytes") - (window - 1)).cast("long").alias("count"))
-        fields = with_id(docs, "mark binary, start long, digit long, content long")
-        alone = many.where(~F.col("copy")).select(*place, "digit", "bytes").mapInArrow(_each_window(window), fields)
-        first = alone.groupBy("digit", "content").agg(F.min(F.struct(*place)).alias("first"))
-        later = alone.join(first, ["digit", "content"]).where(F.struct(*place) != F.col("first"))
-        repeats = repeats.unionByName(copies).unionByName(later.select(*place, F.lit(1).cast("long").alias("count")))
-    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "start", "count")).alias("repeats"))
+    filters = twice_seen(docs, _digits_of(window), size * 2 // (window - DIGIT), FREQUENT)
+    frequent = len(filters[1]) > 0
+    named = docs.where(F.col("doc_id").isNotNull())
+    runs = _compared(named.mapInArrow(_runs(context.broadcast(filters), window), with_id(docs, _ROW)), frequent)
+
+    still_open = runs.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit", "count", "frequent", "loop")).alias("open"))
+    texts = staged(named.join(still_open, "doc_id").mapInArrow(_with_text(window), with_id(docs, _ROW)), "open-runs")
+    windows = texts.agg(F.sum("count")).first()[0] or 0
+    twice, _ = twice_seen(texts, _windows_of(window), windows)
+    parts = _compared(texts.mapInArrow(_parts(context.broadcast(twice), window), with_id(docs, _ROW)), frequent)
+    single = _compared(parts.where("not again").mapInArrow(_parts(None, window), with_id(docs, _ROW)), frequent)
+
+    repeats = runs.unionByName(parts).unionByName(single).where("again")
+    repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "count")).alias("repeats"))
     fields = with_id(docs, "n_bytes long, n_removed long, n_spans long, kept binary")
-    return docs.join(staged(repeats, "repeated-windows"), "doc_id", "left").mapInArrow(_without_repeats(window), fields)
+    return docs.join(repeats, "doc_id", "left").mapInArrow(_without_repeats(window), fields)
 
 
 def documents_without_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
