@@ -14,9 +14,10 @@ most significant digit on, and what is alone after a pass is dropped.
    is left of a run is compared like the runs before.
 3. The windows of what is still open are compared one by one.
 
-Each digit is compared within one task, row by row in order, so memory does not
-grow with it.  Digits with a large share of the corpus are reduced before the
-shuffle and spread by content.
+Runs are compared in order, so a task holds no more than two rows, and in the last
+pass the open runs of one digit.  Digits with a large share of the corpus take
+another way: equal runs of a batch are reduced before the shuffle, runs are spread
+by content instead of digit, and in the last pass every window goes by itself.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ FREQUENT = 20_000
 #: A place is a text's mark above this many bits and a byte's number in them.
 _START_BITS = 31
 #: Columns of a run.  A ``loop`` has its digit at several places and so may repeat itself.
-_ROW = "place long, digit long, content long, count long, frequent boolean, loop boolean, text binary"
+_ROW = "place long, digit long, content long, count long, frequent boolean, loop boolean, again boolean, text binary"
 #: What a row needs to be compared: digit, content and place in the corpus.
 _ORDER = ["digit", "content", "doc_id", "place"]
 
@@ -103,8 +104,17 @@ def _mark(text: bytes) -> int:
 
 
 def _rows(doc_id: pa.Array, place: np.ndarray, digit: np.ndarray, content: pa.Array, count: np.ndarray, frequent: np.ndarray, loop: np.ndarray, text: list | None = None) -> pa.RecordBatch:
-    columns = [doc_id, pa.array(place), pa.array(digit), content, pa.array(count), pa.array(frequent, pa.bool_()), pa.array(loop, pa.bool_())]
-    return pa.record_batch([*columns, pa.array(text, pa.binary()) if text else pa.nulls(len(place), pa.binary())], ["doc_id", "place", "digit", "content", "count", "frequent", "loop", "text"])
+    """Runs to compare.  Of equal ones with a frequent digit, all but the first are
+    marked here (``again``)."""
+    again, often = np.zeros(len(place), bool), np.flatnonzero(frequent)
+    if len(often):
+        own = pa.table({"digit": digit, "content": content, "doc_id": doc_id, "place": place}).take(pa.array(often))
+        order = pc.sort_indices(own, sort_keys=[(c, "ascending") for c in _ORDER])
+        own = own.take(order)
+        same = np.logical_and.reduce([pc.equal(own[c][1:], own[c][:-1]).to_numpy() for c in ("digit", "content")])
+        again[often[order.to_numpy()[1:][same]]] = True
+    columns = [doc_id, pa.array(place), pa.array(digit), content, pa.array(count), pa.array(frequent, pa.bool_()), pa.array(loop, pa.bool_()), pa.array(again)]
+    return pa.record_batch([*columns, pa.array(text, pa.binary()) if text else pa.nulls(len(place), pa.binary())], ["doc_id", "place", "digit", "content", "count", "frequent", "loop", "again", "text"])
 
 
 def _runs(shared, window: int):
@@ -139,16 +149,19 @@ def _runs(shared, window: int):
 
 def _settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by _ORDER, those that equal an earlier one (``again``), and
-    the first ones of contents that are not alone in their digit or may repeat themselves."""
+    the first ones of contents that may have more in common with others."""
 
     def found(rows: pa.RecordBatch, at: np.ndarray, again: bool) -> pa.RecordBatch:
         own = rows.take(pa.array(at))
-        if again:
-            own = own.set_column(own.schema.get_field_index("text"), "text", pa.nulls(len(at), pa.binary()))
-        return own.append_column("again", pa.array(np.full(len(at), again)))
+        own = own.set_column(own.schema.get_field_index("again"), "again", pa.array(np.full(len(at), again)))
+        return own.set_column(own.schema.get_field_index("text"), "text", pa.nulls(len(at), pa.binary())) if again else own
 
     held, shared = None, False
     for batch in batches:
+        settled = batch.column("again").to_numpy(zero_copy_only=False)
+        if settled.any():
+            yield found(batch, np.flatnonzero(settled), True)
+            batch = batch.filter(pa.array(~settled))
         if not batch.num_rows:
             continue
         rows = batch if held is None else pa.concat_batches([held, batch])
@@ -161,27 +174,57 @@ def _settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [pc.equal(rows.column(c), rows.column(c).take(of)).to_numpy(zero_copy_only=False) for c in ("doc_id", "place")]
         yield found(rows, np.flatnonzero(~(own[0] & own[1])), True)
         alike = digit[first[1:]] == digit[first[:-1]]
-        before = np.append(shared, alike)
+        still_open = np.append(shared, alike)
+        for name in ("loop", "frequent"):
+            still_open |= rows.column(name).to_numpy(zero_copy_only=False)[first]
         # the last content may go on in the next batch
-        before |= rows.column("loop").to_numpy(zero_copy_only=False)[first]
-        yield found(rows, first[:-1][before[:-1] | alike], False)
-        held, shared = rows.slice(first[-1], 1), bool(before[-1])
+        yield found(rows, first[:-1][still_open[:-1] | alike], False)
+        held, shared = rows.slice(first[-1], 1), bool(still_open[-1])
     if shared:
         yield found(held, np.zeros(1, np.int64), False)
 
 
-def _compared(rows: DataFrame, frequent: bool) -> DataFrame:
+def _compared(rows: DataFrame) -> DataFrame:
     """``rows`` that are repeated (``again``) or still open, written once."""
-    own = T.StructType([*rows.schema, T.StructField("again", T.BooleanType())])
-    few = rows.where(~F.col("frequent")) if frequent else rows
-    found = few.repartition("digit").sortWithinPartitions(*_ORDER).mapInArrow(_settled, own)
-    if frequent:
-        many = staged(rows.where("frequent"), "frequent-runs")
-        place = F.struct("doc_id", "place")
-        first = many.groupBy("digit", "content").agg(F.min(place).alias("first"))
-        many = many.join(first, ["digit", "content"]).withColumn("again", place != F.col("first"))
-        found = found.unionByName(many.select(*own.names))
-    return staged(found, "compared-runs")
+    key = F.when(F.col("again"), F.xxhash64("place")).when(F.col("frequent"), F.xxhash64("digit", "content")).otherwise(F.xxhash64("digit"))
+    return staged(rows.repartition(key).sortWithinPartitions(*_ORDER).mapInArrow(_settled, rows.schema), "compared-runs")
+
+
+def _later_windows(window: int):
+    """Windows that an earlier one equals, in runs that come with their text, sorted
+    by digit and place.  A digit is compared at once."""
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        own = [pc.equal(rows.column(c)[1:], rows.column(c)[:-1]).to_numpy(zero_copy_only=False) for c in ("doc_id", "place")]
+        rows = rows.filter(pa.array(np.append(True, ~(own[0] & own[1]))))
+        data, offsets = text_bytes(rows.column("text"))
+        each = np.diff(offsets) - window + 1
+        starts, of = ranges(offsets[:-1], each), np.repeat(np.arange(len(each)), each)
+        content = _digests(data.tobytes(), starts, starts + window).to_numpy()
+        later = np.ones(len(content), bool)
+        later[np.unique(content, return_index=True)[1]] = False
+        at = np.flatnonzero(later)
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) != 1) | (np.diff(of[at]) != 0)
+        first = np.flatnonzero(new)
+        count, at = np.diff(np.append(first, len(at))), at[first]
+        place = rows.column("place").to_numpy()[of[at]] + starts[at] - offsets[of[at]]
+        return pa.record_batch([rows.column("doc_id").take(pa.array(of[at])), pa.array(place), pa.array(count)], ["doc_id", "place", "count"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in slices(batches, 1 << 20):
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            digit = rows.column("digit").to_numpy()
+            # the last digit may go on in the next batch
+            end = int(np.searchsorted(digit, digit[-1])) if len(digit) else 0
+            if end:
+                yield compared(rows.slice(0, end))
+            held = rows.slice(end)
+        if held is not None and held.num_rows:
+            yield compared(held)
+
+    return run
 
 
 def _with_text(window: int):
@@ -276,18 +319,21 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     context = docs.sparkSession.sparkContext
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     filters = twice_seen(docs, _digits_of(window), size * 2 // (window - DIGIT), FREQUENT)
-    frequent = len(filters[1]) > 0
     named = docs.where(F.col("doc_id").isNotNull())
-    runs = _compared(named.mapInArrow(_runs(context.broadcast(filters), window), with_id(docs, _ROW)), frequent)
+    runs = _compared(named.mapInArrow(_runs(context.broadcast(filters), window), with_id(docs, _ROW)))
 
     still_open = runs.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit", "count", "frequent", "loop")).alias("open"))
     texts = staged(named.join(still_open, "doc_id").mapInArrow(_with_text(window), with_id(docs, _ROW)), "open-runs")
     windows = texts.agg(F.sum("count")).first()[0] or 0
     twice, _ = twice_seen(texts, _windows_of(window), windows)
-    parts = _compared(texts.mapInArrow(_parts(context.broadcast(twice), window), with_id(docs, _ROW)), frequent)
-    single = _compared(parts.where("not again").mapInArrow(_parts(None, window), with_id(docs, _ROW)), frequent)
-
-    repeats = runs.unionByName(parts).unionByName(single).where("again")
+    parts = _compared(texts.mapInArrow(_parts(context.broadcast(twice), window), with_id(docs, _ROW)))
+
+    few = parts.where("not again and not frequent").repartition("digit").sortWithinPartitions("digit", "doc_id", "place")
+    repeats = few.mapInArrow(_later_windows(window), with_id(docs, "place long, count long"))
+    settled = runs.unionByName(parts)
+    if len(filters[1]):
+        settled = settled.unionByName(_compared(parts.where("not again and frequent").mapInArrow(_parts(None, window), with_id(docs, _ROW))))
+    repeats = repeats.unionByName(settled.where("again").select("doc_id", "place", "count"))
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "count")).alias("repeats"))
     fields = with_id(docs, "n_bytes long, n_removed long, n_spans long, kept binary")
     return docs.join(repeats, "doc_id", "left").mapInArrow(_without_repeats(window), fields)
