@@ -10,14 +10,13 @@ most significant digit on, and what is alone after a pass is dropped.
    A filter over the corpus drops the digits that occur once.  Of equal runs all
    but the first are repeated.  A run is still open if others share its digit and
    differ from it.
-2. Open runs get their text.  Windows that occur once in it are dropped, and what
-   is left of a run is compared like the runs before.
-3. The windows of what is still open are compared one by one.
-
-Runs are compared in order, so a task holds no more than two rows, and in the last
-pass the open runs of one digit.  Digits with a large share of the corpus take
-another way: equal runs of a batch are reduced before the shuffle, runs are spread
-by content instead of digit, and in the last pass every window goes by itself.
+2. Open runs get their text, and the windows of those with one digit are compared
+   byte by byte within a task.
+
+A digit with a large share of the corpus would crowd that task.  Its equal runs are
+reduced before the first shuffle and spread by content.  When its open runs have
+their text, windows that occur once are dropped, what is left of a run is compared
+like the runs before, and what is then still open goes window by window.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ DIGIT = 20
 #: Suffixes in a row at most.
 LONGEST_RUN = 256
 #: Runs with one digit in the whole corpus from which on it is spread by content.
-FREQUENT = 20_000
+FREQUENT = 50_000
 #: A place is a text's mark above this many bits and a byte's number in them.
 _START_BITS = 31
 #: Columns of a run.  A ``loop`` has its digit at several places and so may repeat itself.
@@ -190,6 +189,22 @@ def _compared(rows: DataFrame) -> DataFrame:
     return staged(rows.repartition(key).sortWithinPartitions(*_ORDER).mapInArrow(_settled, rows.schema), "compared-runs")
 
 
+def _repeated(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Which of the windows equal one before them."""
+    found = RangeHasher(data)(starts, starts + window)
+    _, first, number = np.unique(found, return_index=True, return_inverse=True)
+    holder = first[number]
+    # eight bytes from every place on
+    eight = np.ndarray(max(len(data) - 7, 0), "<u8", data.tobytes(), strides=(1,))
+    for step in [*range(0, window - 8, 8), window - 8]:
+        if (eight[starts + step] != eight[starts[holder] + step]).any():
+            # different windows with one hash
+            content = _digests(data.tobytes(), starts, starts + window).to_numpy()
+            holder = np.unique(content, return_index=True)[1][np.unique(content, return_inverse=True)[1]]
+            break
+    return holder != np.arange(len(starts))
+
+
 def _later_windows(window: int):
     """Windows that an earlier one equals, in runs that come with their text, sorted
     by digit and place.  A digit is compared at once."""
@@ -200,9 +215,7 @@ def _later_windows(window: int):
         data, offsets = text_bytes(rows.column("text"))
         each = np.diff(offsets) - window + 1
         starts, of = ranges(offsets[:-1], each), np.repeat(np.arange(len(each)), each)
-        content = _digests(data.tobytes(), starts, starts + window).to_numpy()
-        later = np.ones(len(content), bool)
-        later[np.unique(content, return_index=True)[1]] = False
+        later = _repeated(data, starts, window)
         at = np.flatnonzero(later)
         new = np.ones(len(at), bool)
         new[1:] = (np.diff(at) != 1) | (np.diff(of[at]) != 0)
@@ -324,15 +337,15 @@ def drop_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     still_open = runs.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit", "count", "frequent", "loop")).alias("open"))
     texts = staged(named.join(still_open, "doc_id").mapInArrow(_with_text(window), with_id(docs, _ROW)), "open-runs")
-    windows = texts.agg(F.sum("count")).first()[0] or 0
-    twice, _ = twice_seen(texts, _windows_of(window), windows)
-    parts = _compared(texts.mapInArrow(_parts(context.broadcast(twice), window), with_id(docs, _ROW)))
-
-    few = parts.where("not again and not frequent").repartition("digit").sortWithinPartitions("digit", "doc_id", "place")
+    few = texts.where("not frequent").repartition("digit").sortWithinPartitions("digit", "doc_id", "place")
     repeats = few.mapInArrow(_later_windows(window), with_id(docs, "place long, count long"))
-    settled = runs.unionByName(parts)
+    settled = runs
     if len(filters[1]):
-        settled = settled.unionByName(_compared(parts.where("not again and frequent").mapInArrow(_parts(None, window), with_id(docs, _ROW))))
+        many = texts.where("frequent")
+        twice, _ = twice_seen(many, _windows_of(window), 4 * (many.agg(F.sum("count")).first()[0] or 0))
+        parts = _compared(many.mapInArrow(_parts(context.broadcast(twice), window), with_id(docs, _ROW)))
+        single = _compared(parts.where("not again").mapInArrow(_parts(None, window), with_id(docs, _ROW)))
+        settled = runs.unionByName(parts).unionByName(single)
     repeats = repeats.unionByName(settled.where("again").select("doc_id", "place", "count"))
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "count")).alias("repeats"))
     fields = with_id(docs, "n_bytes long, n_removed long, n_spans long, kept binary")
