@@ -37,6 +37,32 @@ def _exact_lanes(paragraphs: Column) -> Column:
     return F.concat(*[_hex(lane(i), EXACT_BITS) for i in range(EXACT)])
 
 
+def _changed(fingerprint: Column, paragraph: Column, sign: int) -> Column:
+    one, two = F.xxhash64(paragraph), F.xxhash64(F.lit(1), paragraph)
+    words = F.split(paragraph, " ")
+    hashes = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
+    drawn = lambda i, h: F.when(h.bitwiseAND(LANES - 1) == i, F.when(h.bitwiseAND(LANES) > 0, 1).otherwise(-1)).otherwise(0).cast("long")
+    changes = [F.xxhash64(F.lit(i), one, two).bitwiseAND((1 << EXACT_BITS) - 1) for i in range(EXACT)]
+    lane = lambda i: F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total + drawn(i, h))
+    changes += [lane(i) for i in range(LANES)]
+    lanes, at = [], 1
+    for change, bits in zip(changes, [EXACT_BITS] * EXACT + [LANE_BITS] * LANES, strict=True):
+        known = F.conv(F.substring(fingerprint, at, bits // 4), 16, 10).cast("long")
+        lanes.append(_hex(known + change * sign, bits))
+        at += bits // 4
+    return F.concat(*lanes)
+
+
+def with_paragraph(fingerprint: Column, paragraph: Column) -> Column:
+    """The fingerprint after a paragraph was added to the document."""
+    return _changed(fingerprint, paragraph, 1)
+
+
+def without_paragraph(fingerprint: Column, paragraph: Column) -> Column:
+    """The fingerprint after a paragraph was deleted from the document."""
+    return _changed(fingerprint, paragraph, -1)
+
+
 def _likeness(one: Column, two: Column) -> Column:
     """Cosine of two lists of signed lanes, 0 for opposed ones."""
     product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda t, x: t + x)

@@ -26,10 +26,8 @@ from salesframe.llm.byte_words import RangeHasher, text_bytes, words
 from salesframe.llm.common import id_and_text, slices, table, with_id
 
 PASSAGE_BYTES = 1024
-#: Most labelled documents that the model is fitted on, and most passages of
-#: each, spread evenly.  Scoring reads every passage.
+#: Most labelled documents that the model is fitted on, with all their passages.
 TRAINING_DOCUMENTS = 3000
-TRAINING_PASSAGES = 32
 KEEP_SCORE = 0.7
 HELD_OUT = (4, 2)
 
@@ -140,7 +138,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int
         for at in range(0, len(order), batch):
             chosen, step = order[at : at + batch], step + 1
             each = np.array([len(bags[i]) for i in chosen])
-            found = model.gradient(np.concatenate([bags[i] for i in chosen]), each, labels[chosen])
+            found = model.gradient(np.concatenate([bags[i] for i in chosen]).astype(np.float32), each, labels[chosen])
             speed = rate * (1 - epoch / epochs)
             for k, g in found.items():
                 g = g + decay * model.weights[k]
@@ -155,10 +153,7 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int
 def _training_bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         x, each = passages(batch.column("text"))
-        bags = []
-        for bag in np.split(x, np.cumsum(each)[:-1]):
-            chosen = np.unique(np.linspace(0, len(bag) - 1, TRAINING_PASSAGES).astype(int))
-            bags.append(bag[chosen].astype(np.float16).tobytes())
+        bags = [bag.astype(np.float16).tobytes() for bag in np.split(x, np.cumsum(each)[:-1])]
         yield pa.record_batch([batch.column("label"), pa.array(bags, pa.binary())], ["label", "bag"])
 
 
@@ -181,7 +176,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Attenti
         return None
     # the order of arrival must not change the model
     found.sort(key=lambda r: (r["label"], bytes(r["bag"])))
-    x = [np.frombuffer(r["bag"], np.float16).reshape(-1, FEATURES).astype(np.float32) for r in found]
+    x = [np.frombuffer(r["bag"], np.float16).reshape(-1, FEATURES) for r in found]
     return fit(x, np.array([r["label"] for r in found], np.float32))
 
 

@@ -33,6 +33,8 @@ KINDS = ("assign", "access", "hex", "live")
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 #: Owners from which on a candidate counts as a copied example.
 SHARED_OWNERS = 3
+#: Repositories from which on it is one even if they belong to few owners.
+SHARED_REPOSITORIES = 100
 #: Bits per character of a token that looks random.
 RANDOM_BITS = 3.5
 MASK = "[SECRET]"
@@ -141,7 +143,8 @@ def _found(docs: DataFrame, owner: str, repository: str) -> DataFrame:
     scanned = docs.mapInArrow(_scan, with_id(docs, _SCANNED_DDL)).withColumn("row", F.monotonically_increasing_id())
     scanned = staged(scanned, "secret-candidates")
     candidates = scanned.select("row", "owner", "repository", F.inline("others"))
-    live = candidates.join(candidate_owners(candidates).where(F.col("n_owners") < SHARED_OWNERS), "hash")
+    own = (F.col("n_owners") < SHARED_OWNERS) & (F.col("n_repositories") < SHARED_REPOSITORIES)
+    live = candidates.join(candidate_owners(candidates).where(own), "hash")
     live = live.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(3).alias("kind"), "end")).alias("live"))
     every = F.array_sort(F.concat("spans", F.coalesce("live", F.array().cast("array<struct<start:long,kind:int,end:long>>"))))
     return scanned.join(live, "row", "left").withColumn("spans", every)
