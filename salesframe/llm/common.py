@@ -37,7 +37,7 @@ def staged(df: DataFrame, purpose: str, rows: int | None = None, rows_a_file: in
     ``rows`` rows, it is written in as few files as they need."""
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    (df if rows is None else df.coalesce(rows // rows_a_file + 1)).write.parquet(path)
+    (df if rows is None else df.repartition(rows // rows_a_file + 1)).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
