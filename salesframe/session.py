@@ -53,7 +53,7 @@ def small_table(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as one file to the shared folder and read back, for small
     join sides: Spark then plans with their real size."""
     path = run_dir(df.sparkSession, purpose)
-    df.coalesce(1).write.parquet(path)
+    df.repartition(1).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
