@@ -12,9 +12,11 @@ Equal sets are collapsed before the forest, so exact copies cost one entry.
 Candidates are confirmed on the full sets: first each document's most similar
 one, then those that would still join two components.
 
-Where more documents share a least prefix than neighbours are looked at, all
-of them that are not joined by then are compared on the full sets, so a text
-with many variants that are less like each other finds every one.
+Where more documents share a least prefix than neighbours are looked at, those
+that are not joined by then meet by their rarest shingles: two sets similar
+enough share at least one of them.  So a text with many variants that are less
+like each other finds every one, and variants that only share their template's
+common wording never meet.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesframe.llm.byte_words import mixed, text_bytes, word_hashes, words
@@ -39,8 +41,10 @@ NEIGHBOURS = 3
 HASHES = TREES * LEAST_DEPTH
 #: Shingle sets, or pairs to compare, in a file.
 SETS_A_FILE = 20_000
-#: Shingles of a crowded region that are compared with as many others at once.
-BLOCK_SHINGLES = 1 << 19
+#: Sets with a rare shingle in common that meet as many others in one task.
+BLOCK_SETS = 4096
+#: Sizes that differ by less than this factor may share a step.
+SIZE_STEP = 1.1
 #: Standard deviations by which a candidate's estimate may miss the threshold.
 SLACK = 4
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, HASHES, np.uint64).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -133,16 +137,20 @@ def _places(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInArrow(_planted, "tree int, prefix long, rest long, node long")
 
 
+def likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose signatures do not rule the threshold out, with
+    their likeness."""
+    of = lambda side: nodes.select(F.col("node").alias(side), F.col("signature").alias(f"of_{side}"))
+    estimated = pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_estimated, "a long, b long, likeness double")
+    return estimated.where(F.col("likeness") >= threshold - SLACK * (threshold * (1 - threshold) / HASHES) ** 0.5)
+
+
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of ``nodes`` (node, signature) that the forest brings together
-    and whose signatures do not rule the threshold out, with their likeness."""
+    """Likely pairs of ``nodes`` (node, signature) that the forest brings together."""
     order = ["tree", "prefix", "rest", "node"]
     # the whole order is the partitioning key, so a crowded region spreads over tasks
     sorted_trees = _places(nodes).repartitionByRange(*order).sortWithinPartitions(*order)
-    pairs = sorted_trees.mapInArrow(_neighbours, "a long, b long").distinct()
-    of = lambda side: nodes.select(F.col("node").alias(side), F.col("signature").alias(f"of_{side}"))
-    estimated = pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_estimated, "a long, b long, likeness double")
-    return estimated.where(F.col("likeness") >= threshold - SLACK * (threshold * (1 - threshold) / HASHES) ** 0.5)
+    return likely(sorted_trees.mapInArrow(_neighbours, "a long, b long").distinct(), nodes, threshold)
 
 
 def _sets(size: int):
@@ -169,62 +177,75 @@ def _linked(percent: int):
 
 
 def crowded(nodes: DataFrame) -> DataFrame:
-    """Documents of ``nodes`` (node, root, size, signature) that share a least
-    prefix with more than their neighbours, where not all have one root.
-
-    Those outside a region's largest component, the strays, have to meet all
-    others.  Both sides are cut into blocks, and each cell (i, j) holds one block
-    of strays, ``asked``, and one of all documents, ``met``.  A region that is
-    joined but for a few strays so costs little more than its own rows.
-    """
+    """(node, root) of those ``nodes`` (node, root, signature) that share a least
+    prefix with more than their neighbours, where not all have one root."""
     region = ["tree", "prefix"]
-    rows = _places(nodes).drop("rest").join(nodes.select("node", "root", "size"), "node")
-    parts = rows.groupBy(*region, "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    whole = parts.groupBy(*region).agg(
-        F.sum("n").alias("n"), F.sum("size").alias("all"), F.max("size").alias("most"), F.max_by("root", F.struct("size", "root")).alias("main")
-    )
-    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES).cast("int")
-    whole = whole.where((F.col("n") > NEIGHBOURS + 1) & (F.col("all") > F.col("most"))).select(
-        *region, "main", blocks(F.col("all") - F.col("most")).alias("n_i"), blocks(F.col("all")).alias("n_j")
-    )
-    rows = rows.join(whole, region).withColumn("stray", F.col("root") != F.col("main"))
-    rows = rows.withColumn("own_i", F.pmod(F.hash("node"), "n_i")).withColumn("own_j", F.pmod(F.hash("node"), "n_j"))
-    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
-    met = F.transform(F.sequence(F.lit(0), F.col("n_i") - 1), lambda i: cell(i, F.col("own_j")))
-    asked = F.transform(F.sequence(F.lit(0), F.col("n_j") - 1), lambda j: cell(F.col("own_i"), j))
-    cells = F.when(F.col("stray"), F.array_union(met, asked)).otherwise(met)
-    return rows.withColumn("cell", F.explode(cells)).select(
-        *region, "cell.i", "cell.j", "node", "root",
-        (F.col("stray") & (F.col("cell.i") == F.col("own_i"))).alias("asked"), (F.col("cell.j") == F.col("own_j")).alias("met"),
-    )
-
+    rows = _places(nodes).drop("rest").join(nodes.select("node", "root"), "node")
+    mixed = rows.groupBy(*region).agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = mixed.where((F.col("n") > NEIGHBOURS + 1) & (F.col("low") < F.col("high")))
+    return rows.join(mixed.select(*region), region, "left_semi").select("node", "root").distinct()
 
-def _joining(percent: int):
-    """Links between the roots in a cell, as few as join all that belong together."""
 
-    def run(rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]]
+def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        sets = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("shingles")]
         sizes = np.array([len(s) for s in sets])
-        starts = np.cumsum(sizes) - sizes
-        values, flat = np.unique(np.concatenate(sets), return_inverse=True)
-        root, asked, met = (rows[n].to_numpy() for n in ("root", "asked", "met"))
-        group, own, links = root.copy(), np.zeros(len(values), np.int32), []
-        for i in np.flatnonzero(asked):
-            others = met & (group != group[i])
-            if not others.any():
-                continue
-            shingles = flat[starts[i] : starts[i] + sizes[i]]
-            own[shingles] = 1
-            shared = np.add.reduceat(own[flat], starts).astype(np.int64)
-            own[shingles] = 0
-            near = np.flatnonzero(others & (100 * shared >= percent * (sizes + sizes[i] - shared)))
-            joined, first = np.unique(group[near], return_index=True)
-            links += [(root[i], root[j]) for j in near[first]]
-            group[np.isin(group, joined)] = group[i]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        node, root = (np.repeat(batch.column(n).to_numpy(), sizes) for n in ("node", "root"))
+        yield pa.record_batch(
+            [pa.array(np.concatenate(sets)), pa.array(node), pa.array(root), pa.array(np.repeat(sizes, sizes))], ["shingle", "node", "root", "size"]
+        )
 
-    return run
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which ``sets`` (node, root, shingles) of different roots
+    have to meet, as (shingle, node, root, size, least, most).
+
+    All shingles have one order, from rare to frequent.  If a shingle is the
+    first that two sets share, both have all their common ones from there on.
+    Sets of sizes n and m overlap enough with percent * (n + m) / (100 + percent)
+    common shingles, so what is left of a set from a shingle on limits the size
+    of the partner it can meet there to ``least`` ... ``most``.
+    """
+    found = sets.mapInArrow(_occurrences, "shingle long, node long, root long, size long")
+    # a shingle of one root cannot link two, and so counts as rarest
+    times = found.groupBy("shingle").agg(F.count("*").alias("times"), F.min("root").alias("low"), F.max("root").alias("high"))
+    times = times.where("low < high").select("shingle", "times")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("times"), F.desc("shingle"))).cast("long")
+    ranked = found.join(times, "shingle").withColumn("left", left)
+    most = F.expr(f"left * {100 + percent} div {percent} - size")
+    least = F.expr(f"(size * {percent} + 99) div 100")
+    return ranked.select("shingle", "node", "root", "size", least.alias("least"), most.alias("most")).where("most >= least")
+
+
+def meetings(rare: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with their roots, for sets of different roots that
+    can meet at one of their ``rare`` shingles.
+
+    The larger set asks for the sizes that it can meet, in steps.  Where many
+    sets have a shingle and a step in common, both sides are cut into blocks,
+    and each task gets one block of either.
+    """
+    step = lambda size: F.floor(F.log(size.cast("double")) / F.log(F.lit(SIZE_STEP))).cast("int")
+    asked = rare.where("least <= size").withColumn("step", F.explode(F.sequence(step(F.col("least")), step(F.least("most", "size")))))
+    met = rare.where("most >= size").withColumn("step", step(F.col("size")))
+    rows = asked.withColumn("asks", F.lit(True)).unionByName(met.withColumn("asks", F.lit(False)))
+    place = ["shingle", "step"]
+    blocks = lambda own: F.ceil(F.count_if(own) / BLOCK_SETS).cast("int")
+    crowds = rows.groupBy(*place).agg(
+        blocks(F.col("asks")).alias("n_i"), blocks(~F.col("asks")).alias("n_j"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    rows = rows.join(crowds.where("n_i > 0 and n_j > 0 and low < high").drop("low", "high"), place)
+    own = lambda n: F.pmod(F.hash("node"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = {
+        "b": rows.where("asks").withColumn("i", own("n_i")).withColumn("j", every("n_j")),
+        "a": rows.where("not asks").withColumn("j", own("n_j")).withColumn("i", every("n_i")),
+    }
+    of = lambda x: sides[x].select(*place, "i", "j", F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("root", "size", "least", "most")])
+    pairs = of("a").join(of("b"), [*place, "i", "j"]).where(
+        "root_a <> root_b and size_a between least_b and most_b and size_b <= most_a and (size_a < size_b or size_a = size_b and a < b)"
+    )
+    return pairs.select("a", "b", "root_a", "root_b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -256,19 +277,19 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
 
     sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), 2 * n_pairs)
 
-    def confirmed(some: DataFrame) -> DataFrame:
+    def confirmed(some: DataFrame, sets: DataFrame, most: int) -> DataFrame:
         of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}"))
         links = some.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(_linked(percent), "a long, b long")
-        return staged(links, "near-links", n_pairs, SETS_A_FILE)
+        return staged(links, "near-links", most, SETS_A_FILE)
 
     # one link down from each document, so these are trees
-    best = confirmed(pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")))
+    best = confirmed(pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a")), sets, n_pairs)
     roots = tree_roots(best.select(F.col("b").alias("node"), F.col("a").alias("root")))
     for side in ("a", "b"):
         of = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
         pairs = pairs.join(of, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
     pairs = staged(pairs.where("root_a <> root_b"), "near-candidates", n_pairs)
-    links = confirmed(pairs).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    links = confirmed(pairs, sets, n_pairs).join(pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
     joined = connected_components(links).select(F.col("node").alias("tree"), F.col("root").alias("low"))
     trees = nodes.select("content", "node", "first_id").join(roots, "node", "left").withColumn("tree", F.coalesce("root", "node"))
 
@@ -277,8 +298,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     left = staged(crowded(members.select("node", "root").join(nodes, "node")), "crowded-regions")
     n_left = left.count()
     if n_left:
-        cells = left.join(sets_of(left, n_left), "node").groupBy("tree", "prefix", "i", "j")
-        joined = connected_components(staged(cells.applyInArrow(_joining(percent), "a long, b long"), "near-links"))
+        sets = sets_of(left, n_left)
+        rare = staged(rare_shingles(sets.join(left, "node"), percent), "rare-shingles")
+        met = staged(meetings(rare), "near-candidates")
+        open_pairs = staged(likely(met, nodes, percent / 100), "near-candidates")
+        links = confirmed(open_pairs, sets, open_pairs.count()).join(met, ["a", "b"])
+        joined = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
         joined = joined.select(F.col("node").alias("root"), F.col("root").alias("low"))
         members = members.join(joined, "root", "left").withColumn("root", F.coalesce("low", "root"))
     smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
