@@ -2,10 +2,11 @@
 
 A page becomes its text lines, one for each block.  What pages declare not to be
 content (navigation, headers, footers, sidebars, forms, scripts, adverts,
-notices, comments) never becomes a line.  A declared main text has no template to
-find, and stays whole.  The other pages of each host are put in order of their URL
-path.  Each is paired with its nearest neighbour, their lines are aligned by longest
-common subsequence, and the lines they share are deleted: they are the host's template.
+notices, comments) never becomes a line.  The pages of each host are put in order of
+their URL path.  Each is paired with its nearest neighbour, their lines are aligned by
+longest common subsequence, and the lines they share are deleted: they are the host's
+template.  A declared main text (``article``, ``main``) that has a line of its own stays
+whole, with what it shares, such as a heading; one that is all template does not count.
 """
 
 from __future__ import annotations
@@ -125,17 +126,16 @@ class _Lines(HTMLParser):
             self.parts.append(data)
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The page's lines, and whether the page declares them its main text."""
+def page_lines(html: str) -> tuple[list[str], list[int]]:
+    """The page's lines, and the places of those in a declared main text."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    main = [line for line, inside in parser.lines if inside]
-    return (main, True) if main else ([line for line, _ in parser.lines], False)
+    return [line for line, _ in parser.lines], [i for i, (_, inside) in enumerate(parser.lines) if inside]
 
 
-def common_lines(one: list[str], two: list[str]) -> set[int]:
+def common_lines(one: list, two: list) -> set[int]:
     """Places in ``one`` of a longest common subsequence with ``two``."""
     start, end = 0, 0
     while start < min(len(one), len(two)) and one[start] == two[start]:
@@ -165,13 +165,14 @@ def common_lines(one: list[str], two: list[str]) -> set[int]:
     return shared
 
 
-def without_template(lines: list[str], neighbour: list[str]) -> list[str]:
-    """``lines`` without those shared with the neighbour.  Pages that share most
-    of their text are copies, which say nothing about a template."""
+def without_template(lines: list, sizes: list[int], declared: list[int], neighbour: list) -> list[int] | None:
+    """Places of the lines that are not shared with the neighbour, None if the
+    declared main text (or else the whole page) stays.  Pages that share most of
+    their text are copies, which say nothing about a template."""
     shared = common_lines(lines, neighbour)
-    if 2 * sum(len(lines[i]) for i in shared) > sum(map(len, lines)):
-        return lines
-    return [line for i, line in enumerate(lines) if i not in shared]
+    if not shared or 2 * sum(sizes[i] for i in shared) > sum(sizes) or not shared.issuperset(declared or shared):
+        return None
+    return [i for i in range(len(lines)) if i not in shared]
 
 
 def url_order(url: str | None) -> tuple[str, str]:
@@ -190,7 +191,7 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             [
                 batch.column("page_id"), batch.column("url"), pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
-                pa.array(declared, pa.bool_()), pa.array(lines, pa.list_(pa.string())),
+                pa.array(declared, pa.list_(pa.int32())), pa.array(lines, pa.list_(pa.string())),
             ],
             ["page_id", "url", "host", "path", "declared", "lines"],
         )
@@ -200,22 +201,21 @@ def _shared_start(one: str, two: str) -> int:
     return next((i for i, (a, b) in enumerate(zip(one, two, strict=False)) if a != b), min(len(one), len(two)))
 
 
-_RESULT = pa.schema([("edge", pa.bool_()), ("asked", pa.bool_()), ("text", pa.string()), ("n_chars", pa.int64())])
+_RESULT = pa.schema([("edge", pa.bool_()), ("asked", pa.bool_()), ("own", pa.list_(pa.int32()))])
 
 
 def _differenced(borders: bool):
-    """Main text of pages that come in order of host and path.  The first and the
-    last page of a task have a neighbour in another one, so with ``borders`` they are
-    passed on (``edge``), each with the page next to it."""
+    """Places of the lines that are main text (``own``), for the pages where the template
+    decides.  Pages come in order of host and path.  The first and the last page of a
+    task have a neighbour in another one, so with ``borders`` they are passed on
+    (``edge``), each with the page next to it."""
 
-    def done(page: dict, before: dict | None, after: dict | None) -> dict:
-        lines = page["lines"]
+    def own_lines(page: dict, before: dict | None, after: dict | None) -> list[int] | None:
         near = [p for p in (before, after) if p and p["host"] == page["host"]]
-        if near:
-            nearest = max(near, key=lambda p: _shared_start(p["path"], page["path"]))
-            lines = without_template(lines, nearest["lines"])
-        text = "\n\n".join(lines)
-        return page | {"lines": None, "edge": False, "text": text, "n_chars": len(text)}
+        if not near:
+            return None
+        nearest = max(near, key=lambda p: _shared_start(p["path"], page["path"]))
+        return without_template(page["lines"], page["sizes"], page["declared"], nearest["lines"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, page, seen = None, None, 0
@@ -227,7 +227,9 @@ def _differenced(borders: bool):
             if borders and last and seen > 3:
                 yield before | {"edge": True, "asked": False}
             if not borders and page["asked"] or borders and not (first or last):
-                yield done(page, before, after)
+                own = own_lines(page, before, after)
+                if own is not None:
+                    yield page | {"lines": None, "sizes": None, "declared": None, "edge": False, "own": own}
 
         schema = None
         for batch in slices(batches):
@@ -254,22 +256,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
     page_id = pages.schema["page_id"].dataType
     pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     own = [T.StructField("page_id", page_id)]
-    lines = T.StructType(own + T._parse_datatype_string("url string, host string, path string, declared boolean, lines array<string>").fields)
+    lines = T.StructType(own + T._parse_datatype_string("url string, host string, path string, declared array<int>, lines array<string>").fields)
     order = ["host", "path", "page_id"]
-    rows = staged(pages.mapInArrow(_line_rows, lines), "page-lines")
-    text = F.array_join("lines", "\n\n")
-    whole = rows.where("declared").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
-    others = rows.where("not declared")
-    if others.isEmpty():
-        return whole
-    found = T.StructType(lines.fields + T._parse_datatype_string("edge boolean, asked boolean, text string, n_chars long").fields)
-    others = others.repartitionByRange(*order).sortWithinPartitions(*order)
-    others = staged(others.mapInArrow(_differenced(borders=True), found), "page-texts")
+    rows = staged(pages.mapInArrow(_line_rows, lines).withColumn("row", F.monotonically_increasing_id()), "page-lines")
+    # lines are compared by their digests, so that no text is moved
+    digests = rows.select("row", *order, "declared", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), F.transform("lines", F.length).alias("sizes"))
+    found = T.StructType(digests.schema.fields + T._parse_datatype_string("edge boolean, asked boolean, own array<int>").fields)
+    ordered = digests.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = staged(ordered.mapInArrow(_differenced(borders=True), found), "page-templates")
     # up to four pages of each task
-    edges = others.where("edge").coalesce(1).sortWithinPartitions(*order).mapInArrow(_differenced(borders=False), found)
-    for done in (others.where("not edge"), edges):
-        whole = whole.unionByName(done.select(*whole.columns))
-    return whole
+    edges = ordered.where("edge").coalesce(1).sortWithinPartitions(*order).mapInArrow(_differenced(borders=False), found)
+    decided = staged(ordered.where("not edge").select("row", "own").unionByName(edges.select("row", "own")), "page-own-lines")
+    places = F.coalesce("own", F.when(F.size("declared") > 0, F.col("declared")))
+    kept = F.when(places.isNull(), F.col("lines")).otherwise(F.transform(places, lambda i: F.get("lines", i)))
+    texts = rows.join(decided, "row", "left").select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
