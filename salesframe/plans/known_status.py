@@ -53,26 +53,27 @@ def known_statuses(lines: DataFrame, updates: DataFrame, start: Callable[[Column
     ``start`` gives the first moment after a timestamp.  A line's status is that
     of its event with the latest ``updated_at`` of those received before the
     moment (ties: larger ``update_id``), else its exported one."""
-    known_from = start(F.col("exported_at"))
-    joined = lines.join(_heard(updates, start), KEY, "left").withColumn("heard", F.coalesce("heard", F.array()))
+    known_from = F.col("known_from")
+    # the moment is taken before the join: it repeats from line to line, export times hardly do
+    joined = lines.withColumn("known_from", start(F.col("exported_at"))).join(_heard(updates, start), KEY, "left")
     before = F.filter("heard", lambda h: h["as_of"] <= known_from)
     at_first = F.when(F.size(before) > 0, F.element_at(before, -1)["status"]).otherwise(F.col("status"))
-    first = F.struct(known_from.alias("as_of"), at_first.alias("status"))
+    first = lambda status: F.array(F.struct(known_from.alias("as_of"), status.alias("status")))
     later = F.filter("heard", lambda h: h["as_of"] > known_from)
-    return joined.withColumn("known", F.concat(F.array(first), later)).drop("heard")
+    known = F.when(F.col("heard").isNull(), first(F.col("status"))).otherwise(F.concat(first(at_first), later))
+    return joined.withColumn("known", known).drop("heard", "known_from")
 
 
 def _steps(known: Column, **values: Callable[[Column], Column]) -> Column:
     """One entry for each known status: the moment, whether the line is new then
     (``lines``), and how each of ``values`` of the status changes."""
-    count = "decimal(38,0)"
 
     def step(now: Column, i: Column) -> Column:
         changes = [
-            (value(now["status"]).cast(count) - F.when(i > 0, value(F.get(known, i - 1)["status"])).otherwise(0).cast(count)).cast(count).alias(name)
+            (value(now["status"]) - F.when(i > 0, value(F.get(known, i - 1)["status"])).otherwise(0)).cast("bigint").alias(name)
             for name, value in values.items()
         ]
-        return F.struct(now["as_of"].alias("as_of"), F.when(i == 0, 1).otherwise(0).cast(count).alias("lines"), *changes)
+        return F.struct(now["as_of"].alias("as_of"), F.when(i == 0, 1).otherwise(0).cast("bigint").alias("lines"), *changes)
 
     return F.transform(known, step)
 
@@ -116,13 +117,16 @@ def sales_restatement_of(lines: DataFrame, updates: DataFrame) -> DataFrame:
     the cancelled share in percent.  Repeated lines count each time."""
     month = F.trunc(parse_mdy(F.col("order_date")), "month")
     real = ~is_blank(F.col("ship_state")) & (F.col("qty") > 0) & (F.col("amount") > 0) & ~F.isnan("amount")
-    kept = lines.select(*KEY, "status", "exported_at", month.alias("month_start"), F.when(real, amount_units(F.col("amount"))).alias("units"))
-    kept = kept.where(F.col("month_start").isNotNull())
+    units = F.when(month.isNotNull() & real, amount_units(F.col("amount"))).cast("bigint")
+    kept = lines.select(*KEY, "status", "exported_at", month.alias("month_start"), units.alias("units"))
     known = known_statuses(kept, updates, next_month)
     bought = lambda status: F.when(status.contains(SHIPPED), F.coalesce("units", F.lit(0))).otherwise(F.lit(0))
     steps = known.select("month_start", F.inline(_steps(F.col("known"), cancelled=_is_cancelled, units=bought)))
-    steps = steps.withColumn("as_of", F.greatest("as_of", F.add_months("month_start", 1)))
-    steps = steps.groupBy("month_start", "as_of").agg(*(F.sum(c).alias(c) for c in ("lines", "cancelled", "units")))
+    # NULL for lines without a real day: they stay out of the months below, and no filter reads each day text again
+    after_month = F.add_months("month_start", 1)
+    steps = steps.withColumn("as_of", F.when(F.col("as_of") > after_month, F.col("as_of")).otherwise(after_month))
+    steps = steps.groupBy("month_start", "as_of").agg(
+        F.sum("lines").alias("lines"), F.sum("cancelled").alias("cancelled"), F.sum(F.col("units").cast("decimal(38,0)")).alias("units"))
     latest = lines.agg(F.max("exported_at").alias("t")).unionByName(updates.agg(F.max("received_at").alias("t")))
     last = F.lit(latest.agg(F.trunc(utc_day(F.max("t")), "month")).first()[0]).cast("date")
     # from here on there is one row for each pair of months
