style_cancellation_at_order: join order lines with their status events once

Symptom: style_cancellation_at_order wrote 350 MB of shuffle for 0.06 GB of input and read 356 MB.
Evidence: The plan removed copies of the order lines three times and joined them with the status events twice, because the lines asked about and the sums per style and day read different columns and so shared nothing.
Fix: Lines meet their events first; copies are removed afterwards, when order number, SKU and status are no longer needed. Both uses then read the same columns, so Spark shuffles these rows once and reuses them. Counts travel as bigint instead of 38-digit decimals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 522 s, shuffle 3.40 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 679 -> 478 MB; at 6 GB of input CPU 3356 -> 1514 s, shuffle 20.46 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.88 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 646 -> 504 MB; with hot keys, at 1 GB of input CPU 862 -> 449 s, shuffle 3.36 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.31 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 679 -> 478 MB.

@@ -89,19 +89,21 @@ def style_cancellation_at_order_of(lines: DataFrame, updates: DataFrame) -> Data
 
     The changes are summed per style and day before anything is compared, so a
     style with a third of all lines is no larger than its calendar."""
-    once = lines.dropDuplicates(["line_index"]).select(
+    lines = lines.select(
         F.col("line_index").cast("bigint").alias("line_index"), *KEY, "status", "exported_at",
         trim_ctl(F.col("style")).alias("style"), parse_mdy(F.col("order_date")).alias("day"))
-    once = once.where(F.col("style") != "")
-    steps = known_statuses(once, updates, next_day).withColumn("steps", _steps(F.col("known"), cancelled=_is_cancelled))
+    known = known_statuses(lines, updates, next_day)
+    steps = known.select("line_index", "style", "day", _steps(F.col("known"), cancelled=_is_cancelled).alias("steps"))
+    # both uses below read all of its columns, so Spark joins and shuffles the lines once for the two
+    once = steps.dropDuplicates(["line_index"]).where(F.col("style") != "")
     # the line itself may have been exported before its order day
     own = F.filter("steps", lambda s: s["as_of"] <= F.col("day"))
-    none = F.lit(0).cast("decimal(38,0)")
-    total = lambda name: F.aggregate(own, none, lambda a, s: (a + s[name]).cast("decimal(38,0)"))
-    asked = steps.where(F.col("day").isNotNull()).select(
+    none = F.lit(0).cast("bigint")
+    total = lambda name: F.aggregate(own, none, lambda a, s: a + s[name])
+    asked = once.where(F.col("day").isNotNull()).select(
         "line_index", "style", "day", total("lines").alias("own_lines"), total("cancelled").alias("own_cancelled"))
-    changes = steps.select("style", F.inline("steps")).withColumnRenamed("as_of", "day")
-    days = changes.unionByName(asked.select("style", "day", none.alias("lines"), none.alias("cancelled")))
+    order_day = F.struct(F.col("day").alias("as_of"), none.alias("lines"), none.alias("cancelled"))
+    days = once.select("style", F.inline(F.concat("steps", F.array(order_day)))).withColumnRenamed("as_of", "day")
     days = days.groupBy("style", "day").agg(F.sum("lines").alias("lines"), F.sum("cancelled").alias("cancelled"))
     so_far = Window.partitionBy("style").orderBy("day")
     known = days.select("style", "day", *(F.sum(c).over(so_far).alias(c) for c in ("lines", "cancelled")))

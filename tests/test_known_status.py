@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from salesframe.plans.known_status import sales_restatement_of
+from salesframe.plans.known_status import sales_restatement_of, style_cancellation_at_order_of
 
 LINES = """line_index long, order_id string, sku string, order_date string, status string, style string,
            qty int, amount double, ship_state string, exported_at timestamp"""
@@ -61,3 +61,34 @@ def test_restated_lines_meet_their_events_without_export_times(spark):
 def test_nothing_to_restate(spark):
     lines, events = spark.createDataFrame([], LINES), spark.createDataFrame([], EVENTS)
     assert sales_restatement_of(lines, events).collect() == []
+
+
+def _rates(spark):
+    repeated = _line(1, "a", "s", "01-10-26", "Shipped", datetime(2026, 1, 5))
+    lines = [
+        repeated, repeated,
+        _line(2, "b", "s", "01-12-26", "Cancelled", datetime(2026, 1, 11), style=" S\t"),
+        _line(3, "c", None, "02-30-26", None, datetime(2026, 1, 2)),
+        _line(4, "d", "s", "01-12-26", "Cancelled", datetime(2026, 1, 2), style=None),
+        _line(5, "e", "s", "01-12-26", "Cancelled", datetime(2026, 1, 2), style="  "),
+        _line(6, "f", "s", "1-1-26", "Shipped", datetime(2026, 1, 1), style="T"),
+    ]
+    events = [_event(1, "a", "s", "Cancelled", datetime(2026, 1, 11)), _event(1, "a", "s", "Cancelled", datetime(2026, 1, 11)),
+              _event(2, "c", None, "Cancelled", datetime(2026, 1, 3))]
+    return style_cancellation_at_order_of(spark.createDataFrame(lines, LINES), spark.createDataFrame(events, EVENTS))
+
+
+def test_style_rates_know_only_what_was_known_at_the_order(spark):
+    assert sorted(map(tuple, _rates(spark).collect())) == [(1, 1, 0.0), (2, 2, 50.0), (6, 0, None)]
+
+
+def test_lines_of_style_rates_meet_their_events_once(spark):
+    rates = _rates(spark)
+    rates.collect()
+    final = rates._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len([step for step in final.splitlines() if "Join" in step and "order_id" in step]) == 1
+
+
+def test_no_style_rates_without_lines(spark):
+    lines, events = spark.createDataFrame([], LINES), spark.createDataFrame([], EVENTS)
+    assert style_cancellation_at_order_of(lines, events).collect() == []
