@@ -64,7 +64,8 @@ def add_events(table: PartTable, updates: DataFrame, version: int | None = None)
     new = events.groupBy(*KEY, F.col("updated_at").cast("timestamp").alias("valid_from")).agg(latest)
     new = known.where(F.col("valid_from").isNull()).select("line_index", *KEY).join(new, KEY)
     changes = known.select(*CHANGE).unionByName(new.select("line_index", *KEY, "valid_from", "event.*"))
-    changes = changes.groupBy("line_index", *KEY, "valid_from").agg(latest)
+    # dealt by line at once: hardly any of these rows are merged, and the periods below need whole lines
+    changes = changes.repartition("line_index").groupBy("line_index", "valid_from", *KEY).agg(latest)
     table.write(_with_periods(changes.select("line_index", *KEY, "valid_from", "event.*")), version)
 
 

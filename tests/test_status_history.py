@@ -1,9 +1,11 @@
 """Status periods of order lines.  Orders and events are made up for the test."""
 
 import os
+import re
 from datetime import datetime
 
 from salesframe.plans.status_history import add_events, history_table, status_periods
+from salesframe.sources.part_table import PartTable
 
 LINES = "line_index long, order_id string, sku string, status string"
 EVENTS = "update_id long, order_id string, sku string, status string, updated_at timestamp"
@@ -35,3 +37,12 @@ def test_late_events_split_periods_as_one_run_would(spark, scratch_dir):
     for later in (events[3:], events[2:3], [], events):
         add_events(table, spark.createDataFrame(later, EVENTS))
     assert _periods(table) == expected
+
+
+def test_a_merge_shuffles_lines_once_by_their_number(spark, scratch_dir, monkeypatch):
+    table = history_table(spark.createDataFrame([(1, "a", "s", "New")], LINES), os.path.join(scratch_dir, "plan"), parts=4)
+    merged = []
+    monkeypatch.setattr(PartTable, "write", lambda self, rows, version: merged.append(rows))
+    add_events(table, spark.createDataFrame([(1, "a", "s", "Packed", _day(1))], EVENTS))
+    plan = merged[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange \w+\([^)]*line_index", plan)) == 1
